@@ -16,3 +16,19 @@ def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def provably_small(frames: list[DataFrame], max_rows: int) -> list[bool]:
+    """For each frame, whether it holds at most ``max_rows`` rows, proven in one job.
+
+    Each frame contributes at most ``max_rows + 1`` rows to a single counting
+    job, so the proof costs little however large the frames are.
+    """
+    if not frames:
+        return []
+    tagged = [df.limit(max_rows + 1).select(F.lit(i).alias("_frame")) for i, df in enumerate(frames)]
+    union = tagged[0]
+    for part in tagged[1:]:
+        union = union.unionAll(part)
+    counts = {r["_frame"]: r["count"] for r in union.groupBy("_frame").count().collect()}
+    return [counts.get(i, 0) <= max_rows for i in range(len(frames))]

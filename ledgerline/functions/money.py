@@ -20,7 +20,6 @@ from pyspark.sql import types as T
 
 NET_DIVIDE = T.DecimalType(28, 6)
 NET_MULTIPLY = T.DecimalType(28, 7)
-ONE_PERCENT = F.lit(Decimal("0.01"))
 
 
 def net_divide(amount: Column, rate: Column) -> Column:
@@ -35,7 +34,7 @@ def net_multiply(amount: Column, rate: Column) -> Column:
 
 def commission(net: Column, percent: Column) -> Column:
     """net * percent / 100, exact (scale of net plus 4)."""
-    return net * percent * ONE_PERCENT
+    return net * percent * F.lit(Decimal("0.01"))
 
 
 def gross(net: Column, commission_value: Column) -> Column:

@@ -13,7 +13,11 @@ import datetime as _dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
+def epoch() -> Column:
+    """1970-01-01 00:00:00 as TIMESTAMP_NTZ."""
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def as_datetime(value) -> _dt.datetime | None:
@@ -54,16 +58,16 @@ def day_of(ts: Column) -> Column:
 
 def instant(ts: Column) -> Column:
     """The TIMESTAMP instant named by a UTC wall-clock TIMESTAMP_NTZ."""
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", EPOCH, ts))
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch(), ts))
 
 
 def wall_clock(ts: Column) -> Column:
     """The UTC wall-clock TIMESTAMP_NTZ of a TIMESTAMP instant."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(ts), EPOCH)
+    return F.timestamp_add("MICROSECOND", F.unix_micros(ts), epoch())
 
 
 def epoch_seconds(ts: Column) -> Column:
-    return F.timestamp_diff("SECOND", EPOCH, ts)
+    return F.timestamp_diff("SECOND", epoch(), ts)
 
 
 def in_days(ts: Column, first_day, last_day) -> Column:

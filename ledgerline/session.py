@@ -18,6 +18,7 @@ RECOMMENDED_CONF = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -62,3 +63,35 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder below the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/ledgerline/{name}/{uuid.uuid4().hex}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``ledgerline`` importable by the Python workers of this application.
+
+    Steps that run Python on the executors (the posting fold, streaming state
+    functions) need the package there. A deployment normally ships it with
+    ``--py-files``; when that was not done, the package is zipped on the driver
+    and added once per application with ``addPyFile``.
+    """
+    import os
+    import zipfile
+
+    import ledgerline
+
+    context = spark.sparkContext
+    if context.applicationId in _SHIPPED:
+        return
+    root = os.path.dirname(os.path.abspath(ledgerline.__file__))
+    folder = tempfile.mkdtemp(prefix="ledgerline-pkg-")
+    archive = os.path.join(folder, "ledgerline.zip")
+    with zipfile.ZipFile(archive, "w") as zipped:
+        for dirpath, _, files in os.walk(root):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(dirpath, name)
+                    zipped.write(full, os.path.relpath(full, os.path.dirname(root)))
+    context.addPyFile(archive)
+    _SHIPPED.add(context.applicationId)

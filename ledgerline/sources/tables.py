@@ -10,10 +10,11 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline import schemas
-from ledgerline.functions.joins import bounded_broadcast
+from ledgerline.functions.joins import provably_small
 
 
 class SchemaMismatch(ValueError):
@@ -92,13 +93,22 @@ class Ledger:
         return self.table("operations_aggregates")
 
     @cached_property
+    def _small_dimensions(self) -> dict[str, bool]:
+        names = ["countries", "currencies", "type_opers"]
+        return dict(zip(names, provably_small([getattr(self, n) for n in names], self.DIMENSION_ROWS)))
+
+    def _dimension(self, name: str) -> DataFrame:
+        df = getattr(self, name)
+        return F.broadcast(df) if self._small_dimensions[name] else df
+
+    @property
     def countries_dim(self) -> DataFrame:
-        return bounded_broadcast(self.countries, self.DIMENSION_ROWS)
+        return self._dimension("countries")
 
-    @cached_property
+    @property
     def currencies_dim(self) -> DataFrame:
-        return bounded_broadcast(self.currencies, self.DIMENSION_ROWS)
+        return self._dimension("currencies")
 
-    @cached_property
+    @property
     def type_opers_dim(self) -> DataFrame:
-        return bounded_broadcast(self.type_opers, self.DIMENSION_ROWS)
+        return self._dimension("type_opers")
