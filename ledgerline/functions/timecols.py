@@ -56,18 +56,27 @@ def day_of(ts: Column) -> Column:
     return F.to_date(ts)
 
 
+def epoch_micros(ts: Column) -> Column:
+    """Microseconds from 1970-01-01 00:00:00 to a wall-clock value, from its date and time parts."""
+    days = F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("bigint")
+    seconds = F.date_part(F.lit("SECOND"), ts)
+    return (days * 86_400_000_000 + F.hour(ts).cast("bigint") * 3_600_000_000
+            + F.minute(ts).cast("bigint") * 60_000_000 + (seconds * 1_000_000).cast("bigint"))
+
+
 def instant(ts: Column) -> Column:
     """The TIMESTAMP instant named by a UTC wall-clock TIMESTAMP_NTZ."""
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch(), ts))
+    return F.timestamp_micros(epoch_micros(ts))
 
 
 def wall_clock(ts: Column) -> Column:
     """The UTC wall-clock TIMESTAMP_NTZ of a TIMESTAMP instant."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(ts), epoch())
+    seconds = (F.unix_micros(ts) / F.lit(1_000_000)).cast("decimal(18,6)")
+    return epoch() + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds)
 
 
 def epoch_seconds(ts: Column) -> Column:
-    return F.timestamp_diff("SECOND", epoch(), ts)
+    return F.floor(epoch_micros(ts) / 1_000_000)
 
 
 def in_days(ts: Column, first_day, last_day) -> Column:

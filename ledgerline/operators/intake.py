@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions.timecols import day_of, epoch
+from ledgerline.functions.timecols import day_of, epoch_micros, wall_clock
 from ledgerline.operators.posting import distinct_requests
 
 _MICROS = 1_000_000
@@ -30,7 +30,7 @@ def redelivered_requests(requests: DataFrame) -> DataFrame:
 
 def late_requests(requests: DataFrame, threshold_seconds: int = 3600) -> DataFrame:
     """Per day of dt: requests, those arriving more than the threshold late, and the longest delay."""
-    delay = F.timestamp_diff("MICROSECOND", F.col("dt"), F.col("received_at"))
+    delay = epoch_micros(F.col("received_at")) - epoch_micros(F.col("dt"))
     rows = (requests.select("request_id", "dt", "received_at").dropDuplicates(["request_id"])
             .select(day_of(F.col("dt")).alias("dt_date"), delay.alias("delay")))
     return (rows.groupBy("dt_date")
@@ -58,7 +58,7 @@ def velocity_alerts(requests: DataFrame, span_seconds: int = 60, min_requests: i
     busy user is spread over as many partitions as it has active buckets.
     """
     span = span_seconds * _MICROS
-    t = F.timestamp_diff("MICROSECOND", epoch(), F.col("dt"))
+    t = epoch_micros(F.col("dt"))
     base = (distinct_requests(requests).filter(F.col("id_user").isNotNull())
             .select("id_user", "request_id", t.alias("t"))
             .withColumn("bucket", F.floor(F.col("t") / span)))
@@ -79,5 +79,5 @@ def velocity_alerts(requests: DataFrame, span_seconds: int = 60, min_requests: i
                    .agg(F.sum("part_count").alias("cnt")))
     best = per_request.groupBy("id_user").agg(F.max(F.struct(F.col("cnt"), (-F.col("origin")).alias("neg"))).alias("b"))
     return (best.select("id_user", F.col("b.cnt").cast("bigint").alias("max_requests"),
-                        F.timestamp_add("MICROSECOND", -F.col("b.neg"), epoch()).alias("burst_start"))
+                        wall_clock(F.timestamp_micros(-F.col("b.neg"))).alias("burst_start"))
             .filter(F.col("max_requests") >= min_requests))

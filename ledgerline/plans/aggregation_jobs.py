@@ -9,6 +9,7 @@ a repeated run leaves the table as it was.
 from __future__ import annotations
 
 import datetime as _dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from ledgerline import schemas
 from ledgerline.functions.timecols import as_date
 from ledgerline.operators import aggregates as agg
-from ledgerline.session import fresh_path
+from ledgerline.session import checkpointed, fresh_path
 from ledgerline.sources import Ledger
 
 _DAY_COLUMNS = ["id_country", "id_type_oper", "amount_aggregate"]
@@ -44,16 +45,17 @@ def replace_days(rows: DataFrame, path: str, days) -> None:
     driver.
     """
     spark = rows.sparkSession
-    staged = rows.select(*_DAY_COLUMNS, "dt_date").checkpoint()
+    staged = checkpointed(rows.select(*_DAY_COLUMNS, "dt_date"))
     (staged.repartition("dt_date").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("dt_date").parquet(path))
     written = {r["dt_date"] for r in staged.select("dt_date").distinct().collect()}
     empty_schema = schemas.AGGREGATES
     empty_fields = [f for f in empty_schema.fields if f.name != "dt_date"]
     from pyspark.sql import types as T
-    for day in sorted(set(days) - written):
-        (spark.createDataFrame([], T.StructType(empty_fields)).coalesce(1)
-         .write.mode("overwrite").parquet(f"{path}/dt_date={day.isoformat()}"))
+    empty = spark.createDataFrame([], T.StructType(empty_fields)).coalesce(1)
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        list(pool.map(lambda day: empty.write.mode("overwrite").parquet(f"{path}/dt_date={day.isoformat()}"),
+                      sorted(set(days) - written)))
 
 
 def consolidate_day(ops: DataFrame, users: DataFrame, table: str, as_of) -> None:
@@ -72,7 +74,7 @@ def backfill_aggregates(ops: DataFrame, users: DataFrame, table: str, from_day,
 def upsert_into_table(ops: DataFrame, users: DataFrame, table: str, from_day, to_day) -> None:
     """Upsert fresh sums of a span into the stored table; only touched days are rewritten."""
     spark = ops.sparkSession
-    fresh = agg.daily_aggregates_span(ops, users, from_day, to_day).checkpoint()
+    fresh = checkpointed(agg.daily_aggregates_span(ops, users, from_day, to_day))
     touched = fresh.select("dt_date").distinct()
     existing = read_aggregates_table(spark, table).join(touched, "dt_date", "left_semi")
     merged = agg.upsert_aggregates(existing, fresh)

@@ -95,3 +95,9 @@ def ship_package(spark: SparkSession) -> None:
                     zipped.write(full, os.path.relpath(full, os.path.dirname(root)))
     context.addPyFile(archive)
     _SHIPPED.add(context.applicationId)
+
+
+def checkpointed(df):
+    """``df.checkpoint()`` into the shared folder: the lineage is cut and the rows are stored reliably."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
