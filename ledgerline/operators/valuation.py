@@ -29,7 +29,8 @@ def add_values(df: DataFrame, amount: str, fx: str) -> DataFrame:
 
 
 def value_operations(ops: DataFrame, users: DataFrame, currencies: DataFrame, type_opers: DataFrame,
-                     fx: str = "divide", type_columns: Sequence[str] = ()) -> DataFrame:
+                     fx: str = "divide", type_columns: Sequence[str] = (),
+                     extra_columns: Sequence[str] = ()) -> DataFrame:
     """Each journal row with its net, commission and gross value in the base currency.
 
     Journal rows are inner-joined to their user, the user's currency and their
@@ -37,11 +38,12 @@ def value_operations(ops: DataFrame, users: DataFrame, currencies: DataFrame, ty
     country are the user's current ones. ``fx`` picks the conversion: ``divide``
     by the rate (rounded half-up to 6 decimals) or ``multiply`` by it (exact at
     7). Direction is never applied: the values are turnover, not flow.
-    ``type_columns`` keeps further columns of the operation type, such as its name.
+    ``type_columns`` keeps further columns of the operation type, such as its
+    name, and ``extra_columns`` further columns of the journal rows.
     """
-    joined = (ops.select("id_operation", "dt", "id_user", "id_type_oper", "amount_oper")
+    joined = (ops.select("id_operation", "dt", "id_user", "id_type_oper", "amount_oper", *extra_columns)
               .join(users.select("id_user", "id_currency", "id_country"), "id_user")
               .join(currencies.select("id_currency", "base_rate"), "id_currency")
               .join(type_opers.select("id_type_oper", F.col("commission").alias("commission_pct"),
                                       *type_columns), "id_type_oper"))
-    return add_values(joined, "amount_oper", fx).select(*VALUED_COLUMNS, *type_columns)
+    return add_values(joined, "amount_oper", fx).select(*VALUED_COLUMNS, *type_columns, *extra_columns)
