@@ -71,16 +71,33 @@ def normalize_name(name: str | None) -> str | None:
     return stripped.strip().casefold()
 
 
-def country_name_collisions(countries: DataFrame) -> DataFrame:
-    """Normalized country names held by two or more ids, with the ids and stored names."""
+def with_normalized_name(countries: DataFrame) -> DataFrame:
+    """Countries with ``normalized_name``, their name with case, accents and outer spaces ignored."""
     ship_package(countries.sparkSession)
 
     @F.pandas_udf("string")
     def normalized(names: pd.Series) -> pd.Series:
         return names.map(normalize_name, na_action="ignore")
 
-    named = (countries.filter(F.col("name_country").isNotNull())
-             .withColumn("normalized_name", normalized(F.col("name_country"))))
+    return countries.withColumn("normalized_name", normalized(F.col("name_country")))
+
+
+def canonical_country_names(countries: DataFrame) -> DataFrame:
+    """Each country id with one display name per normalized name: the smallest stored name, trimmed.
+
+    Countries whose names differ only in case, accents or outer spaces get the
+    same display name; NULL names stay NULL.
+    """
+    named = with_normalized_name(countries)
+    display = (named.filter(F.col("normalized_name").isNotNull()).groupBy("normalized_name")
+               .agg(F.min(F.trim(F.col("name_country"))).alias("display_name")))
+    return (named.join(display, "normalized_name", "left")
+            .select("id_country", F.col("display_name").alias("name_country")))
+
+
+def country_name_collisions(countries: DataFrame) -> DataFrame:
+    """Normalized country names held by two or more ids, with the ids and stored names."""
+    named = with_normalized_name(countries.filter(F.col("name_country").isNotNull()))
     return (named.groupBy("normalized_name")
             .agg(F.array_sort(F.collect_set("id_country")).alias("ids"),
                  F.array_sort(F.collect_set("name_country")).alias("names"))

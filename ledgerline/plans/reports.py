@@ -68,6 +68,18 @@ def country_report(ops: DataFrame, users: DataFrame, countries: DataFrame, curre
     return rollup_report(valued)
 
 
+def country_report_collated(ops: DataFrame, users: DataFrame, countries: DataFrame, currencies: DataFrame,
+                            type_opers: DataFrame, p_from, p_to) -> DataFrame:
+    """The country report with names grouped ignoring case, accents and outer spaces.
+
+    Spelling variants of one country, which the stored-name report splits into
+    separate rows, form one row here under one display name.
+    """
+    from ledgerline.operators.quality import canonical_country_names
+
+    return country_report(ops, users, canonical_country_names(countries), currencies, type_opers, p_from, p_to)
+
+
 def country_report_by_day(ops: DataFrame, users: DataFrame, countries: DataFrame, currencies: DataFrame,
                           type_opers: DataFrame, from_day, to_day) -> DataFrame:
     """The country report for each calendar day from from_day to to_day, one rollup per day."""
@@ -264,6 +276,13 @@ def run_country_report(spark: SparkSession, data_dir: str, p_from=REPORT_RANGE[0
                           t.type_opers_dim, p_from, p_to)
 
 
+def run_country_report_collated(spark: SparkSession, data_dir: str, p_from=REPORT_RANGE[0],
+                                p_to=REPORT_RANGE[1]) -> DataFrame:
+    t = Ledger(spark, data_dir)
+    return country_report_collated(t.user_operations, t.users, t.countries_dim, t.currencies_dim,
+                                   t.type_opers_dim, p_from, p_to)
+
+
 def run_country_report_by_day(spark: SparkSession, data_dir: str, from_day="2026-03-01",
                               to_day="2026-03-28") -> DataFrame:
     t = Ledger(spark, data_dir)

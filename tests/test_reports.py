@@ -140,3 +140,16 @@ def test_consolidation_replaces_only_its_day_and_repeats_cleanly(spark, tmp_path
     aggregation_jobs.consolidate_day(ops, users, table, "2024-01-06")
     days = {r["dt_date"] for r in aggregation_jobs.read_aggregates_table(spark, table).collect()}
     assert dt.date(2024, 1, 5) not in days
+
+
+def test_collated_report_merges_spelling_variants(spark):
+    countries = spark.createDataFrame([(1, "Aland"), (2, " åland "), (3, None)], schemas.COUNTRIES)
+    _, currencies, types, users = dimensions(spark)
+    ops = journal_frame(spark)
+    got = reports.country_report_collated(ops, users, countries, currencies, types, *RANGE).collect()
+    plain = reports.country_report(ops, users, countries, currencies, types, *RANGE).collect()
+    names = {r["country_name"] for r in got}
+    assert names == {"Aland", "TOTAL"}
+    assert {r["country_name"] for r in plain} == {"Aland", " åland ", "TOTAL"}
+    total = [r for r in got if r["country_name"] == "TOTAL"]
+    assert total == [r for r in plain if r["country_name"] == "TOTAL"]
