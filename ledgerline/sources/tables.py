@@ -17,6 +17,9 @@ from ledgerline import schemas
 from ledgerline.functions.joins import provably_small
 
 
+_PROVEN_SMALL: dict[tuple[str, str, int], dict[str, bool]] = {}
+
+
 class SchemaMismatch(ValueError):
     """Raised when a table's stored columns or types differ from the declared ones."""
 
@@ -94,8 +97,17 @@ class Ledger:
 
     @cached_property
     def _small_dimensions(self) -> dict[str, bool]:
+        """Which dimensions are provably small; proven once per table folder and application.
+
+        The proof only decides between a broadcast and a shuffle join, never the
+        result, so reusing it within one application is safe.
+        """
         names = ["countries", "currencies", "type_opers"]
-        return dict(zip(names, provably_small([getattr(self, n) for n in names], self.DIMENSION_ROWS)))
+        key = (self.spark.sparkContext.applicationId, self.data_dir.rstrip("/"), self.DIMENSION_ROWS)
+        if key not in _PROVEN_SMALL:
+            _PROVEN_SMALL[key] = dict(zip(names, provably_small([getattr(self, n) for n in names],
+                                                                self.DIMENSION_ROWS)))
+        return _PROVEN_SMALL[key]
 
     def _dimension(self, name: str) -> DataFrame:
         df = getattr(self, name)

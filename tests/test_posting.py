@@ -125,3 +125,25 @@ def test_large_balances_beyond_int64_cents(spark):
     assert out[1]["exec_state"] == "executed" and out[1]["balance_after"] == D("99999999999999999.99")
     assert out[2]["exec_state"] == "error" and out[2]["balance_after"] is None
     assert out[3]["exec_state"] == "executed" and out[3]["balance_after"] == D("0.00")
+
+
+def test_busy_user_chunks_equal_the_serial_fold(spark, sf001):
+    from ledgerline.sources import Ledger
+
+    t = Ledger(spark, sf001)
+    serial = posting.posting_outcomes(t.requests, t.users, t.type_opers, hot_rows=10**12)
+    for rounds in (1, 3):
+        chunked = posting.decide(posting._classify(t.requests, t.users, t.type_opers), hot_rows=0, rounds=rounds)
+        assert sorted(chunked.collect()) == sorted(serial.collect())
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.sampled_from([1, 2]), _amount, _kind, st.integers(0, 3 * 3600)), min_size=1, max_size=30))
+def test_chunked_rounds_equal_the_serial_fold(spark, requests):
+    _, _, types, users = dimensions(spark)
+    rows = [(i + 1, dt.datetime(2024, 1, 1) + dt.timedelta(seconds=s), dt.datetime(2024, 1, 1), u, a, k)
+            for i, (u, a, k, s) in enumerate(requests)]
+    frame = spark.createDataFrame(rows + rows[:3], schemas.REQUESTS)
+    serial = posting.posting_outcomes(frame, users, types, hot_rows=10**12)
+    chunked = posting.decide(posting._classify(frame, users, types), hot_rows=0, rounds=2)
+    assert sorted(chunked.collect()) == sorted(serial.collect())
