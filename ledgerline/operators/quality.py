@@ -1,4 +1,4 @@
-"""Checks of the journal and the reference tables: what the reports drop and why."""
+"""Checks of the journal and the dimension tables: what the reports drop and why."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
--- Rows breaking each rule on the reference tables and users.
+-- Rows breaking each rule on the dimension tables and users.
 SELECT 'countries' AS table_name, 'null_name' AS check_name, COUNT(*) FILTER (WHERE name_country IS NULL) AS violations FROM countries
 UNION ALL SELECT 'countries', 'duplicate_name', COUNT(*) FROM countries c
   WHERE name_country IS NOT NULL AND EXISTS (SELECT 1 FROM countries d WHERE d.name_country = c.name_country AND d.id_country <> c.id_country)
