@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline import schemas
+from ledgerline.functions.timecols import ntz
 from ledgerline.operators import posting
 from ledgerline.session import fresh_path
 from ledgerline.sources import Ledger, read_table, table_path
@@ -86,7 +87,12 @@ def post_requests(requests: DataFrame, users: DataFrame, type_opers: DataFrame,
     stored = _read_optional(spark, f"{store}/outcomes", schemas.OUTCOMES)
     pending = requests
     if stored is not None:
-        pending = requests.join(stored.select("request_id"), "request_id", "left_anti")
+        # A request id keeps its dt, so only stored outcomes inside the batch's dt range can repeat it;
+        # the range reaches the Parquet scan and bounds the anti join however long the history grows.
+        span = requests.agg(F.min("dt").alias("lo"), F.max("dt").alias("hi")).first()
+        if span["lo"] is not None:
+            seen = stored.filter(F.col("dt").between(ntz(span["lo"]), ntz(span["hi"]))).select("request_id")
+            pending = requests.join(seen, "request_id", "left_anti")
     outcomes = posting.posting_outcomes(pending, opening, type_opers)
     run = _new_run_id()
     outcomes.write.mode("errorifexists").parquet(f"{store}/outcomes/run={run}")
