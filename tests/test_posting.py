@@ -147,3 +147,22 @@ def test_chunked_rounds_equal_the_serial_fold(spark, requests):
     serial = posting.posting_outcomes(frame, users, types, hot_rows=10**12)
     chunked = posting.decide(posting._classify(frame, users, types), hot_rows=0, rounds=2)
     assert sorted(chunked.collect()) == sorted(serial.collect())
+
+
+def test_ingest_rejects_a_file_with_other_types(spark, tmp_path):
+    import pytest
+
+    from ledgerline.sources import SchemaMismatch
+
+    wrong = str(tmp_path / "requests.parquet")
+    spark.createDataFrame([(1, "2024-01-01", "2024-01-01", 1, 1.5, 1)],
+                          "request_id long, dt string, received_at string, id_user long, amount_oper double, "
+                          "id_type_oper int").write.parquet(wrong)
+    with pytest.raises(SchemaMismatch):
+        posting_jobs.ingest_requests(spark, wrong, str(tmp_path / "out"))
+    rows = request_rows()
+    good = str(tmp_path / "good.parquet")
+    requests_frame(spark, rows + rows[:4]).coalesce(1).write.parquet(good)
+    stored = posting_jobs.ingest_requests(spark, good, str(tmp_path / "deduped"))
+    copies = {r["request_id"]: r["copies"] for r in stored.collect()}
+    assert len(copies) == 12 and [copies[i] for i in (1, 2, 3, 4, 5)] == [2, 2, 2, 2, 1]
