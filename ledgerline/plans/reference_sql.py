@@ -1,6 +1,6 @@
 """Reference SQL that states what a query returns, used to test the Spark jobs.
 
-Each ``<query>.sql`` file beside the plan modules is DuckDB SQL over the ledger
+Each ``<query>.sql`` file in the ``sql`` folder beside the plan modules is DuckDB SQL over the ledger
 tables registered as views under their own names, with the query's standard
 arguments. DuckDB divides decimals as doubles, so the divided net value is
 written with integer arithmetic: for an amount of A cents and a rate of R
