@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 from decimal import Decimal as D
 
 from ledgerline import schemas
@@ -153,3 +154,24 @@ def test_collated_report_merges_spelling_variants(spark):
     assert {r["country_name"] for r in plain} == {"Aland", " åland ", "TOTAL"}
     total = [r for r in got if r["country_name"] == "TOTAL"]
     assert total == [r for r in plain if r["country_name"] == "TOTAL"]
+
+
+def test_merged_report_equals_country_report_for_any_range(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    ops, users, countries, currencies, types = _reports_inputs(spark)
+    # Rates 1 and 0.0125 divide amounts exactly, so the two reports must agree to the last digit.
+    users = users.filter("id_user in (1, 2, 3)")
+    by_currency = agg.daily_aggregates_span(ops, users, "2023-12-30", "2024-01-05", by_currency=True)
+    moments = st.integers(0, 4 * 24 * 6).map(lambda k: dt.datetime(2023, 12, 31, 20) + dt.timedelta(minutes=10 * k))
+
+    @settings(max_examples=6, deadline=None)
+    @given(moments, moments)
+    def check(a, b):
+        start, end = sorted([a, b])
+        merged = reports.tiered_report_merged(ops, by_currency, users, countries, currencies, types, start, end)
+        plain = reports.country_report(ops, users, countries, currencies, types, start, end)
+        assert Counter(merged.collect()) == Counter(plain.collect())
+
+    check()
