@@ -146,18 +146,26 @@ def log_journal_reconciliation(log: DataFrame, ops: DataFrame) -> DataFrame:
             .filter(F.col("journal_rows") != F.col("log_rows")))
 
 
-def audit_sample(log: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
+def audit_sample(log: DataFrame, fraction: float = 0.01, seed: int = 17,
+                 position: list[str] | None = None) -> DataFrame:
     """A repeatable sample: each log row kept independently with probability ``fraction``.
 
-    A row's fate is a hash of the seed, its columns and its occurrence number
-    among identical rows, so the sample depends on neither file order nor
-    partitioning, and identical rows are still drawn independently. Identical
-    rows are first counted (a partial aggregate) and then numbered, so a large
-    group of copies costs one counted row per map task.
+    A row's fate is a hash of the seed, its columns and what tells identical
+    rows apart, so the sample depends on neither file order nor partitioning.
+    With ``position`` columns (such as the file name and row index) the row is
+    identified by them and the sample is a plain filter, with no shuffle.
+    Without them, identical rows are counted (a partial aggregate) and numbered,
+    so a large group of copies costs one counted row per map task.
     """
     resolution = 1 << 40
     threshold = int(fraction * resolution)
+
+    def draw(*identity):
+        return F.pmod(F.xxhash64(F.lit(seed), *[F.col(c) for c in LOG_COLUMNS], *identity), F.lit(resolution))
+
+    if position:
+        kept = log.filter(draw(*[F.col(c) for c in position]) < threshold)
+        return with_day(kept)
     counted = log.groupBy(*LOG_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
     numbered = counted.select(*LOG_COLUMNS, F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy"))
-    draw = F.pmod(F.xxhash64(F.lit(seed), *[F.col(c) for c in LOG_COLUMNS], F.col("_copy")), F.lit(resolution))
-    return with_day(numbered.filter(draw < threshold))
+    return with_day(numbered.filter(draw(F.col("_copy")) < threshold))

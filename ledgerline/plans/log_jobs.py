@@ -194,4 +194,8 @@ def run_log_journal_reconciliation(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def run_audit_sample(spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: int = 17) -> DataFrame:
-    return A.audit_sample(Ledger(spark, data_dir).log_users, fraction, seed)
+    """The sample drawn straight from the files: rows are identified by file name and row index."""
+    log = (spark.read.schema(schemas.LOG_USERS).parquet(table_path(data_dir, "log_users"))
+           .select(*A.LOG_COLUMNS, F.col("_metadata.file_name").alias("_file"),
+                   F.col("_metadata.row_index").alias("_row")))
+    return A.audit_sample(log, fraction, seed, position=["_file", "_row"])

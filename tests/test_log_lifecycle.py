@@ -117,3 +117,21 @@ def test_sample_is_repeatable_and_bounded(spark, sf0001):
     for row in per_day:
         n = row["count"]
         assert abs(kept.get(row["d"], 0) - n * 0.1) <= 4 * (n * 0.1) ** 0.5 + 1
+
+
+def test_sample_from_files_needs_no_shuffle(spark, sf0001):
+    from pyspark.sql import functions as F
+
+    a = log_jobs.run_audit_sample(spark, sf0001, 0.2, seed=5)
+    b = log_jobs.run_audit_sample(spark, sf0001, 0.2, seed=5)
+    assert sorted(a.collect()) == sorted(b.collect())
+    total = spark.read.parquet(f"{sf0001}/log_users.parquet").count()
+    assert abs(a.count() - 0.2 * total) <= 4 * (0.2 * total) ** 0.5 + 1
+    import contextlib
+    import io
+
+    buffer = io.StringIO()
+    with contextlib.redirect_stdout(buffer):
+        a.explain()
+    assert "Exchange" not in buffer.getvalue()
+    assert a.filter(F.col("dt_date").isNull()).count() == 0
