@@ -13,6 +13,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerline import schemas
 from ledgerline.functions.timecols import as_date
@@ -20,19 +21,29 @@ from ledgerline.operators import aggregates as agg
 from ledgerline.session import checkpointed, fresh_path
 from ledgerline.sources import Ledger
 
-_DAY_COLUMNS = ["id_country", "id_type_oper", "amount_aggregate"]
+def table_schema(by_currency: bool = False) -> T.StructType:
+    """Schema of a stored daily-sums table; per-currency tables carry the user's currency too."""
+    fields = [f for f in schemas.AGGREGATES.fields if f.name != "dt_date"]
+    if by_currency:
+        fields.insert(2, T.StructField("id_currency", T.IntegerType(), True))
+    return T.StructType(fields)
 
 
-def read_aggregates_table(spark: SparkSession, path: str) -> DataFrame:
-    schema = schemas.AGGREGATES
-    ordered = [f for f in schema.fields if f.name != "dt_date"] + [schema["dt_date"]]
-    from pyspark.sql import types as T
-    return spark.read.schema(T.StructType(ordered)).parquet(path).select(*schemas.AGGREGATES.fieldNames())
+def _day_columns(rows: DataFrame) -> list[str]:
+    return [c for c in rows.columns if c != "dt_date"]
+
+
+def read_aggregates_table(spark: SparkSession, path: str, by_currency: bool = False) -> DataFrame:
+    schema = table_schema(by_currency)
+    stored = spark.read.schema(T.StructType([*schema.fields, T.StructField("dt_date", T.DateType(), True)]))
+    columns = ["id_country", "dt_date", "id_type_oper", *(["id_currency"] if by_currency else []),
+               "amount_aggregate"]
+    return stored.parquet(path).select(*columns)
 
 
 def create_aggregates_table(rows: DataFrame, path: str) -> None:
     """Store daily sums as a new table, one folder per day."""
-    (rows.select(*_DAY_COLUMNS, "dt_date").repartition("dt_date")
+    (rows.select(*_day_columns(rows), "dt_date").repartition("dt_date")
      .write.mode("errorifexists").partitionBy("dt_date").parquet(path))
 
 
@@ -45,30 +56,33 @@ def replace_days(rows: DataFrame, path: str, days) -> None:
     driver.
     """
     spark = rows.sparkSession
-    staged = checkpointed(rows.select(*_DAY_COLUMNS, "dt_date"))
+    columns = _day_columns(rows)
+    staged = checkpointed(rows.select(*columns, "dt_date"))
     (staged.repartition("dt_date").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("dt_date").parquet(path))
     written = {r["dt_date"] for r in staged.select("dt_date").distinct().collect()}
-    empty_schema = schemas.AGGREGATES
-    empty_fields = [f for f in empty_schema.fields if f.name != "dt_date"]
-    from pyspark.sql import types as T
-    empty = spark.createDataFrame([], T.StructType(empty_fields)).coalesce(1)
+    empty = spark.createDataFrame([], staged.select(*columns).schema).coalesce(1)
     with ThreadPoolExecutor(max_workers=8) as pool:
         list(pool.map(lambda day: empty.write.mode("overwrite").parquet(f"{path}/dt_date={day.isoformat()}"),
                       sorted(set(days) - written)))
 
 
-def consolidate_day(ops: DataFrame, users: DataFrame, table: str, as_of) -> None:
-    """The nightly job: store the day before ``as_of`` in place of that day's sums."""
+def consolidate_day(ops: DataFrame, users: DataFrame, table: str, as_of, by_currency: bool = False) -> None:
+    """The nightly job: store the day before ``as_of`` in place of that day's sums.
+
+    With ``by_currency`` the table keeps one sum per user currency as well, which
+    lets the merged range report convert stored sums instead of reading raw rows.
+    """
     day = as_date(as_of) - _dt.timedelta(days=1)
-    replace_days(agg.daily_aggregates(ops, users, day), table, [day])
+    replace_days(agg.daily_aggregates_span(ops, users, day, day, by_currency), table, [day])
 
 
-def backfill_aggregates(ops: DataFrame, users: DataFrame, table: str, from_day, to_day) -> None:
+def backfill_aggregates(ops: DataFrame, users: DataFrame, table: str, from_day, to_day,
+                        by_currency: bool = False) -> None:
     """Recompute every day of a span and store each in place of that day's sums."""
     first, last = as_date(from_day), as_date(to_day)
     days = [first + _dt.timedelta(days=i) for i in range((last - first).days + 1)]
-    replace_days(agg.daily_aggregates_span(ops, users, first, last), table, days)
+    replace_days(agg.daily_aggregates_span(ops, users, first, last, by_currency), table, days)
 
 
 def upsert_into_table(ops: DataFrame, users: DataFrame, table: str, from_day, to_day) -> None:

@@ -175,3 +175,17 @@ def test_merged_report_equals_country_report_for_any_range(spark):
         assert Counter(merged.collect()) == Counter(plain.collect())
 
     check()
+
+
+def test_merged_report_reads_a_stored_per_currency_table(spark, tmp_path):
+    ops, users, countries, currencies, types = _reports_inputs(spark)
+    table = str(tmp_path / "by_currency")
+    seed = agg.daily_aggregates_span(ops, users, "2024-01-01", "2024-01-01", by_currency=True)
+    aggregation_jobs.create_aggregates_table(seed, table)
+    aggregation_jobs.backfill_aggregates(ops, users, table, "2024-01-01", "2024-01-03", by_currency=True)
+    aggregation_jobs.consolidate_day(ops, users, table, "2024-01-03", by_currency=True)
+    stored = aggregation_jobs.read_aggregates_table(spark, table, by_currency=True)
+    assert sorted(stored.collect()) == sorted(
+        agg.daily_aggregates_span(ops, users, "2024-01-01", "2024-01-03", by_currency=True).collect())
+    got = reports.tiered_report_merged(ops, stored, users, countries, currencies, types, *RANGE).collect()
+    assert _table(got) == _expect(COUNTRY)
