@@ -19,6 +19,7 @@ outcomes, journal, log and balances as one clean run.
 from __future__ import annotations
 
 import datetime as _dt
+import os
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -38,6 +39,10 @@ def _with_run(schema: T.StructType) -> T.StructType:
 
 
 def _read_optional(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
+    """The table at ``path``, or None when nothing was stored there yet."""
+    local = path[len("file:"):] if path.startswith("file:") else path
+    if "://" not in path and not os.path.exists(local):
+        return None
     try:
         return spark.read.schema(_with_run(schema)).parquet(path)
     except AnalysisException:

@@ -73,8 +73,10 @@ def ship_package(spark: SparkSession) -> None:
 
     Steps that run Python on the executors (the posting fold, streaming state
     functions) need the package there. A deployment normally ships it with
-    ``--py-files``; when that was not done, the package is zipped on the driver
-    and added once per application with ``addPyFile``.
+    ``--py-files``; when that was not done, the package is zipped once per
+    application and added with ``addPyFile``, which serves it to every
+    executor. The archive goes to the shared folder when that is a local path,
+    and otherwise to a folder of the driver, from where ``addPyFile`` copies it.
     """
     import os
     import zipfile
@@ -85,7 +87,13 @@ def ship_package(spark: SparkSession) -> None:
     if context.applicationId in _SHIPPED:
         return
     root = os.path.dirname(os.path.abspath(ledgerline.__file__))
-    folder = tempfile.mkdtemp(prefix="ledgerline-pkg-")
+    shared = shared_dir(spark)
+    if "://" in shared and not shared.startswith("file://"):
+        folder = tempfile.mkdtemp(prefix="ledgerline-pkg-")
+    else:
+        local = shared[len("file:"):] if shared.startswith("file:") else shared
+        folder = os.path.join(local, "ledgerline", "package", uuid.uuid4().hex)
+        os.makedirs(folder)
     archive = os.path.join(folder, "ledgerline.zip")
     with zipfile.ZipFile(archive, "w") as zipped:
         for dirpath, _, files in os.walk(root):
