@@ -7,10 +7,12 @@ share of all operations reaches later shuffles as a handful of rows.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions.timecols import day_of, ntz
+from ledgerline.functions.timecols import as_datetime, day_of, ntz
 
 
 def week_monday(day: Column) -> Column:
@@ -59,10 +61,6 @@ def approx_daily_active_users(ops: DataFrame, users: DataFrame, lg_config_k: int
 
 def dormant_users(users: DataFrame, ops: DataFrame, as_of, days: int = 14) -> DataFrame:
     """Users with no operation in the ``days`` before ``as_of``, with their last activity and balance."""
-    import datetime as _dt
-
-    from ledgerline.functions.timecols import as_datetime
-
     end = as_datetime(as_of)
     start = end - _dt.timedelta(days=days)
     before = ops.filter(F.col("dt") < ntz(end))

@@ -15,11 +15,13 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerline.functions import money
 from ledgerline.functions.timecols import as_date, as_datetime, day_of, in_days, midnight, ntz
 from ledgerline.operators.aggregates import daily_aggregates_span
+from ledgerline.operators.quality import canonical_country_names
 from ledgerline.operators.valuation import add_values, value_operations
 from ledgerline.sources import Ledger
 
@@ -75,8 +77,6 @@ def country_report_collated(ops: DataFrame, users: DataFrame, countries: DataFra
     Spelling variants of one country, which the stored-name report splits into
     separate rows, form one row here under one display name.
     """
-    from ledgerline.operators.quality import canonical_country_names
-
     return country_report(ops, users, canonical_country_names(countries), currencies, type_opers, p_from, p_to)
 
 
@@ -229,8 +229,6 @@ def top_users_by_turnover(ops: DataFrame, users: DataFrame, currencies: DataFram
     Ranked by turnover descending, then id_user ascending. The cut is a
     per-partition top-k merged on one task, so only k rows per partition move.
     """
-    from pyspark.sql import Window
-
     in_range = ops.filter((F.col("dt") >= ntz(p_from)) & (F.col("dt") <= ntz(p_to)))
     valued = value_operations(in_range, users, currencies, type_opers).filter(F.col("net").isNotNull())
     per_user = valued.groupBy("id_user").agg(F.sum("net").alias("turnover"),
@@ -243,8 +241,6 @@ def top_users_by_turnover(ops: DataFrame, users: DataFrame, currencies: DataFram
 
 def balances_by_country(users: DataFrame, countries: DataFrame, currencies: DataFrame) -> DataFrame:
     """Stored balances per country name in the base currency, with a grand total."""
-    from ledgerline.functions import money
-
     joined = (users.select("id_user", "user_balance", "id_currency", "id_country")
               .join(countries.select("id_country", "name_country"), "id_country")
               .join(currencies.select("id_currency", "base_rate"), "id_currency")
@@ -259,8 +255,6 @@ def balances_by_country(users: DataFrame, countries: DataFrame, currencies: Data
 
 def negative_balances(users: DataFrame, currencies: DataFrame) -> DataFrame:
     """Users whose stored balance is below zero, with the value in the base currency."""
-    from ledgerline.functions import money
-
     negative = users.filter(F.col("user_balance") < 0).select("id_user", "user_balance", "id_currency")
     return (negative.join(currencies.select("id_currency", "base_rate"), "id_currency", "left")
             .select("id_user", "user_balance", "id_currency",
