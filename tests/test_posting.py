@@ -133,7 +133,7 @@ def test_busy_user_chunks_equal_the_serial_fold(spark, sf001):
     t = Ledger(spark, sf001)
     serial = posting.posting_outcomes(t.requests, t.users, t.type_opers, hot_rows=10**12)
     for rounds in (1, 3):
-        chunked = posting.decide(posting._classify(t.requests, t.users, t.type_opers), hot_rows=0, rounds=rounds)
+        chunked = posting.decide(posting.classify_rows(t.requests, t.users, t.type_opers), hot_rows=0, rounds=rounds)
         assert sorted(chunked.collect()) == sorted(serial.collect())
 
 
@@ -145,7 +145,7 @@ def test_chunked_rounds_equal_the_serial_fold(spark, requests):
             for i, (u, a, k, s) in enumerate(requests)]
     frame = spark.createDataFrame(rows + rows[:3], schemas.REQUESTS)
     serial = posting.posting_outcomes(frame, users, types, hot_rows=10**12)
-    chunked = posting.decide(posting._classify(frame, users, types), hot_rows=0, rounds=2)
+    chunked = posting.decide(posting.classify_rows(frame, users, types), hot_rows=0, rounds=2)
     assert sorted(chunked.collect()) == sorted(serial.collect())
 
 
