@@ -169,3 +169,20 @@ def audit_sample(log: DataFrame, fraction: float = 0.01, seed: int = 17,
     counted = log.groupBy(*LOG_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
     numbered = counted.select(*LOG_COLUMNS, F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy"))
     return with_day(numbered.filter(draw(F.col("_copy")) < threshold))
+
+
+def audit_balance_mismatches(log: DataFrame, type_opers: DataFrame) -> DataFrame:
+    """Executed audit rows whose recorded balances contradict their own amount.
+
+    For a readable executed payload, balance_after must equal balance_before
+    plus amount_oper times the direction of its operation type. Rows breaking
+    that, or naming a type that does not exist, point at a corrupted log or a
+    balance changed outside posting.
+    """
+    parsed = parse_audit_params(log).filter((F.col("params_status") == "ok") & (F.col("exec_state") == "executed"))
+    joined = parsed.join(type_opers.select("id_type_oper", "direction"), "id_type_oper", "left")
+    expected = (F.col("balance_before") + F.col("amount_oper") * F.col("direction")).cast("decimal(38,2)")
+    return (joined.withColumn("expected_after", expected)
+            .filter(~F.col("balance_after").eqNullSafe(F.col("expected_after")))
+            .select("dt", "idUser", "idAction", "id_type_oper", "amount_oper", "balance_before", "balance_after",
+                    "expected_after"))

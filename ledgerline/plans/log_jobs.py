@@ -199,3 +199,8 @@ def run_audit_sample(spark: SparkSession, data_dir: str, fraction: float = 0.01,
            .select(*A.LOG_COLUMNS, F.col("_metadata.file_name").alias("_file"),
                    F.col("_metadata.row_index").alias("_row")))
     return A.audit_sample(log, fraction, seed, position=["_file", "_row"])
+
+
+def run_audit_balance_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Ledger(spark, data_dir)
+    return A.audit_balance_mismatches(t.log_users, t.type_opers_dim)

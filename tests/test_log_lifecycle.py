@@ -135,3 +135,19 @@ def test_sample_from_files_needs_no_shuffle(spark, sf0001):
         a.explain()
     assert "Exchange" not in buffer.getvalue()
     assert a.filter(F.col("dt_date").isNull()).count() == 0
+
+
+def test_audit_balance_mismatches(spark):
+    from tests.fixtures import dimensions
+
+    _, _, types, _ = dimensions(spark)
+    payload = ('{{"exec_state": "executed", "amount_oper": {a}, "id_type_oper": {t}, '
+               '"balance_after": {after}, "balance_before": {before}}}')
+    rows = [  # made-up audit rows: consistent, inconsistent, unknown type, refused
+        ("2024-01-01 10:00:00", 1, 1, payload.format(a="5.00", t=1, after="15.00", before="10.00")),
+        ("2024-01-01 10:00:01", 1, 2, payload.format(a="5.00", t=2, after="15.00", before="10.00")),
+        ("2024-01-01 10:00:02", 1, 1, payload.format(a="5.00", t=9, after="15.00", before="10.00")),
+        ("2024-01-01 10:00:03", 1, 2, '{"error": "not enough funds", "exec_state": "denied", "amount_oper": 9.00, '
+                                      '"id_type_oper": 2}')]
+    got = {r["dt"].second: r["expected_after"] for r in A.audit_balance_mismatches(log_frame(spark, rows), types).collect()}
+    assert got == {1: D("5.00"), 2: None}
