@@ -149,8 +149,10 @@ def run_dedupe_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.dedupe_log(Ledger(spark, data_dir).log_users)
 
 
-def run_migrate_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _migrated(spark, data_dir, "migrate_log")[1]
+def run_migrate_log(spark: SparkSession, data_dir: str, view: str = "log_users") -> DataFrame:
+    """Migrate the log and point the session's ``log_users`` view at the day-partitioned table."""
+    table = fresh_path(spark, "migrate_log")
+    return migrate_log(Ledger(spark, data_dir).log_users, table, view=view)
 
 
 def run_partition_stats(spark: SparkSession, data_dir: str) -> DataFrame:
