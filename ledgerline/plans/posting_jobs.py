@@ -21,6 +21,7 @@ from __future__ import annotations
 import datetime as _dt
 import os
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -59,10 +60,15 @@ def _new_run_id() -> str:
 def _finish_run(spark: SparkSession, store: str, run: str, opening: DataFrame) -> None:
     """Derive and store the journal, log and snapshot of a run from its stored outcomes."""
     outcomes = (spark.read.schema(schemas.OUTCOMES).parquet(f"{store}/outcomes/run={run}"))
-    posting.journal_entries(outcomes).write.mode("overwrite").parquet(f"{store}/user_operations/run={run}")
-    posting.audit_entries(outcomes).write.mode("overwrite").parquet(f"{store}/log_users/run={run}")
-    (posting.closing_balances(opening, outcomes)
-     .write.mode("overwrite").parquet(f"{store}/balances/run={run}"))
+    derived = {
+        "user_operations": posting.journal_entries(outcomes),
+        "log_users": posting.audit_entries(outcomes),
+        "balances": posting.closing_balances(opening, outcomes),
+    }
+    # The three tables are independent jobs over the stored outcomes; they run side by side.
+    with ThreadPoolExecutor(max_workers=len(derived)) as pool:
+        list(pool.map(lambda item: item[1].write.mode("overwrite").parquet(f"{store}/{item[0]}/run={run}"),
+                      derived.items()))
     marker = spark.createDataFrame([(_dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None),)], _MARKER)
     marker.coalesce(1).write.mode("overwrite").parquet(f"{store}/runs/run={run}")
 

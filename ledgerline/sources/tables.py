@@ -18,6 +18,7 @@ from ledgerline.functions.joins import provably_small
 
 
 _PROVEN_SMALL: dict[tuple[str, str, int], dict[str, bool]] = {}
+_CHECKED: set[tuple[str, str]] = set()
 
 
 class SchemaMismatch(ValueError):
@@ -61,7 +62,14 @@ class Ledger:
         self.strict = strict
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, table_path(self.data_dir, name), schemas.TABLES[name], self.strict)
+        """One table read with its declared schema; the stored schema is checked once per application."""
+        path = table_path(self.data_dir, name)
+        key = (self.spark.sparkContext.applicationId, path)
+        strict = self.strict and key not in _CHECKED
+        df = read_table(self.spark, path, schemas.TABLES[name], strict)
+        if strict:
+            _CHECKED.add(key)
+        return df
 
     @cached_property
     def countries(self) -> DataFrame:
