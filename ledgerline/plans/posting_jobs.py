@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import os
+import re
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
@@ -50,6 +51,7 @@ def _read_optional(spark: SparkSession, path: str, schema: T.StructType) -> Data
         return None
 
 
+_RUN_FOLDER = re.compile(r"/run=([^/]+)/")
 _MARKER = T.StructType([T.StructField("finished_at", T.TimestampNTZType(), True)])
 
 
@@ -74,9 +76,11 @@ def _finish_run(spark: SparkSession, store: str, run: str, opening: DataFrame) -
 
 
 def _runs(frame: DataFrame | None) -> list[str]:
+    """The runs a stored table holds, read from its file listing rather than from the files."""
     if frame is None:
         return []
-    return sorted(r["run"] for r in frame.select("run").distinct().collect())
+    runs = {match.group(1) for path in frame.inputFiles() for match in [_RUN_FOLDER.search(path)] if match}
+    return sorted(runs)
 
 
 def _snapshot(spark: SparkSession, store: str, run: str | None, users: DataFrame) -> DataFrame:
