@@ -7,6 +7,7 @@ instead of being silently coerced. Only the footer is consulted for the check.
 
 from __future__ import annotations
 
+from decimal import Decimal
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,13 @@ from ledgerline.functions.joins import provably_small
 _PROVEN_SMALL: dict[tuple[str, str, int], dict[str, bool]] = {}
 _CHECKED: set[tuple[str, str]] = set()
 
+# Values a row takes when its table was stored without the column: a new user's balance and an operation
+# type's commission percent both start at 0.00.
+COLUMN_DEFAULTS = {
+    "users": {"user_balance": Decimal("0.00")},
+    "type_opers": {"commission": Decimal("0.00")},
+}
+
 
 class SchemaMismatch(ValueError):
     """Raised when a table's stored columns or types differ from the declared ones."""
@@ -39,11 +47,28 @@ def check_schema(found: T.StructType, declared: T.StructType, what: str) -> None
             f"{what}: stored columns {_shape(found)} differ from the declared {_shape(declared)}")
 
 
-def read_table(spark: SparkSession, path: str, schema: T.StructType, strict: bool = True) -> DataFrame:
-    """Read a Parquet table with ``schema``; with ``strict`` a different stored schema fails."""
-    if strict:
-        check_schema(spark.read.parquet(path).schema, schema, path)
-    return spark.read.schema(schema).parquet(path)
+def read_table(spark: SparkSession, path: str, schema: T.StructType, strict: bool = True,
+               defaults: dict | None = None) -> DataFrame:
+    """Read a Parquet table with ``schema``; with ``strict`` a different stored schema fails.
+
+    ``defaults`` maps columns to the value a row takes when the stored table
+    lacks that column altogether; a column that is present keeps its values,
+    explicit NULLs included.
+    """
+    defaults = defaults or {}
+    missing: list[T.StructField] = []
+    if strict or defaults:
+        found = spark.read.parquet(path).schema
+        missing = [f for f in schema.fields if f.name in defaults and f.name not in found.fieldNames()]
+        present = T.StructType([f for f in schema.fields if f not in missing])
+        if strict:
+            check_schema(found, present, path)
+    else:
+        present = schema
+    df = spark.read.schema(present).parquet(path)
+    for field in missing:
+        df = df.withColumn(field.name, F.lit(defaults[field.name]).cast(field.dataType))
+    return df.select(*schema.fieldNames()) if missing else df
 
 
 class Ledger:
@@ -66,7 +91,7 @@ class Ledger:
         path = table_path(self.data_dir, name)
         key = (self.spark.sparkContext.applicationId, path)
         strict = self.strict and key not in _CHECKED
-        df = read_table(self.spark, path, schemas.TABLES[name], strict)
+        df = read_table(self.spark, path, schemas.TABLES[name], strict, COLUMN_DEFAULTS.get(name))
         if strict:
             _CHECKED.add(key)
         return df

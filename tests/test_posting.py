@@ -166,3 +166,16 @@ def test_ingest_rejects_a_file_with_other_types(spark, tmp_path):
     stored = posting_jobs.ingest_requests(spark, good, str(tmp_path / "deduped"))
     copies = {r["request_id"]: r["copies"] for r in stored.collect()}
     assert len(copies) == 12 and [copies[i] for i in (1, 2, 3, 4, 5)] == [2, 2, 2, 2, 1]
+
+
+def test_tables_stored_without_a_defaulted_column(spark, tmp_path):
+    from ledgerline.sources import Ledger
+
+    folder = str(tmp_path)
+    spark.createDataFrame([(1, 1, 1), (2, 1, 2)], "id_user bigint, id_currency int, id_country int") \
+        .write.parquet(f"{folder}/users.parquet")
+    users = Ledger(spark, folder).users
+    assert [(r["id_user"], r["user_balance"]) for r in sorted(users.collect())] == [(1, D("0.00")), (2, D("0.00"))]
+    assert users.columns == schemas.USERS.fieldNames()
+    spark.createDataFrame([(1, None, 1, 1)], schemas.USERS).write.parquet(f"{folder}/explicit/users.parquet")
+    assert Ledger(spark, f"{folder}/explicit").users.first()["user_balance"] is None
