@@ -16,6 +16,8 @@ from pyspark.sql.window import Window
 from ledgerline.llm.ordering import BUCKETS, running_total
 from ledgerline.session import checkpointed
 
+PARTS = 16
+
 
 def propagate_labels(cells: DataFrame, capacity: float, rounds: int) -> DataFrame:
     """Move the cells of linked groups between shards; returns ``cells`` with their last ``shard``.
@@ -70,7 +72,9 @@ def shard_documents(docs: DataFrame, shards: int = 16, rounds: int = 3) -> DataF
 
 def _even_out(placed: DataFrame, total: int, shards: int) -> DataFrame:
     """Give each shard its exact row count: rows beyond it fill the gaps of other shards, unlinked rows first."""
-    bucket = (F.pmod(F.xxhash64("link"), F.lit(BUCKETS)) + BUCKETS * F.col("_alone")).cast("int")
+    # Groups stay close together in this order, yet a large one is spread over PARTS buckets.
+    bucket = (F.col("_alone") * BUCKETS + F.pmod(F.xxhash64("link"), F.lit(BUCKETS // PARTS)) * PARTS
+              + F.pmod(F.xxhash64("doc_id"), F.lit(PARTS))).cast("int")
     ranked = running_total(placed, ["_label"], bucket, ["link", "doc_id"], F.lit(1), "_rank")
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)  # over one row per shard
     quota = F.lit(total // shards) + (F.col("shard") < total % shards).cast("long")
