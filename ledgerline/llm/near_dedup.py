@@ -21,9 +21,10 @@ from ledgerline.llm.components import connected_components
 from ledgerline.llm.shingles import mix, shingle_sets
 from ledgerline.session import checkpointed, ship_package
 
-PLACES = 128
-TREES = 10
-NODE_ROWS = 256
+PLACES = 128  # places of a signature, of which branching uses the first BRANCHES
+BRANCHES = 48
+TREES = 12
+NODE_ROWS = 1024
 DEPTH = 8
 
 _random = np.random.default_rng(77)
@@ -31,13 +32,16 @@ _FACTORS = _random.integers(0, 2**32, (PLACES, 1), dtype=np.uint32) | np.uint32(
 _MASKS = _random.integers(0, 2**32, (PLACES, 1), dtype=np.uint32)
 
 
-def signature(shingles: np.ndarray) -> np.ndarray:
-    """The low 16 bits of PLACES minwise hashes of a set."""
+def signature(shingles: np.ndarray) -> tuple[bytes, bytes]:
+    """Minwise hashes of a set: 32 bits of the first BRANCHES for branching, and 8 bits of all PLACES for comparing.
+
+    Branching needs the longer ones, or unlike sets would meet in a node by chance.
+    """
     values = (shingles >> np.uint64(32)).astype(np.uint32)
     least = np.full(PLACES, 2**32 - 1, np.uint32)
     for at in range(0, len(values), 1024):
         np.minimum(least, ((values[at:at + 1024] ^ _MASKS) * _FACTORS).min(1), out=least)
-    return mix(least.astype(np.uint64)).astype(np.uint16)
+    return least[:BRANCHES].tobytes(), mix(least.astype(np.uint64)).astype(np.uint8).tobytes()
 
 
 def set_id(shingles: np.ndarray) -> int | None:
@@ -46,23 +50,24 @@ def set_id(shingles: np.ndarray) -> int | None:
 
 
 def shingle_signatures(docs: DataFrame, width: int) -> DataFrame:
-    """Per row of ``docs``: ``doc_id``, ``n_shingles``, and for sets that aren't empty their ``set`` and ``signature``."""
+    """Per row of ``docs``: ``doc_id``, ``n_shingles``, and for sets that aren't empty ``set``, ``places`` and ``signature``."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(len(s), set_id(s), signature(s).tobytes() if len(s) else None) for s in shingle_sets(batch.column(1), width)]
+            rows = [(len(s), set_id(s), *(signature(s) if len(s) else (None, None))) for s in shingle_sets(batch.column(1), width)]
             if rows:
-                columns = [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.binary()))]
-                yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=["doc_id", "n_shingles", "set", "signature"])
+                columns = [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.binary(), pa.binary()))]
+                yield pa.RecordBatch.from_arrays([batch.column(0), *columns],
+                                                 names=["doc_id", "n_shingles", "set", "places", "signature"])
 
     return (docs.select(F.col("doc_id").cast("long"), "text")
-            .mapInArrow(sign, "doc_id long, n_shingles long, set long, signature binary"))
+            .mapInArrow(sign, "doc_id long, n_shingles long, set long, places binary, signature binary"))
 
 
 def _children(node: Column, threshold: float) -> Column:
     """The children a document goes to from a node: one, or two with the chance that keeps similar pairs alive."""
     def child(turn: int) -> Column:
-        place = F.pmod(F.xxhash64(node, F.lit(turn)), F.lit(PLACES)).cast("int")
-        return F.xxhash64(node, place, F.substring("signature", place * 2 + 1, F.lit(2)))
+        place = F.pmod(F.xxhash64(node, F.lit(turn)), F.lit(BRANCHES)).cast("int")
+        return F.xxhash64(node, place, F.substring("places", place * 4 + 1, F.lit(4)))
 
     second = F.pmod(F.xxhash64(node, F.lit("second")), F.lit(1000)) < int(1000 * (1 / threshold - 1))
     return F.when(second, F.array_distinct(F.array(child(0), child(1)))).otherwise(F.array(child(0)))
@@ -109,7 +114,7 @@ def likely_groups(nodes: DataFrame, signatures: DataFrame, threshold: float) ->
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _whole_groups(batches):
             node, names = (table.column(i).to_numpy() for i in (0, 1))
-            signs = np.frombuffer(b"".join(table.column(2).to_pylist()), np.uint16).reshape(-1, PLACES)
+            signs = np.frombuffer(b"".join(table.column(2).to_pylist()), np.uint8).reshape(-1, PLACES)
             pairs, at, step = [], np.arange(len(node)), 0
             while len(at):
                 step += 1
@@ -159,7 +164,7 @@ def confirmed_links(groups: DataFrame, sets: DataFrame, docs: DataFrame, width:
     texts = docs.select(F.col("doc_id").cast("long"), "text").join(needed, "doc_id", "left_semi")
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _whole_groups(batches):
+        for table in _whole_groups(batches, 1000):
             group, names = (table.column(i).to_numpy() for i in (0, 1))
             shingles = list(shingle_sets(table.column(2), width))
             found = []
@@ -212,10 +217,11 @@ def find_near_copies(docs: DataFrame, width: int = 5, percent: int = 80, trees:
     threshold = percent / 100
     signed = checkpointed(shingle_signatures(docs, width))
     sets = checkpointed(signed.where("set IS NOT NULL AND doc_id IS NOT NULL").groupBy("set")
-                        .agg(F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature")))
+                        .agg(F.min("doc_id").alias("doc_id"), F.first("places").alias("places"),
+                             F.first("signature").alias("signature")))
 
     trunks = F.explode(F.array(*[F.lit(t).cast("long") for t in range(trees)])).alias("node")
-    large, leaves = sets.select("set", "signature", trunks), None
+    large, leaves = sets.select("set", "places", trunks), None
     for _ in range(depth):
         gone_on = large.select("set", F.explode(_children(F.col("node"), threshold)).alias("node"))
         sizes = gone_on.groupBy("node").agg(F.count("*").alias("size")).where("size > 1")
@@ -225,7 +231,7 @@ def find_near_copies(docs: DataFrame, width: int = 5, percent: int = 80, trees:
         rest = nodes.where(F.col("size") > node_rows).select("node", "set")
         if rest.isEmpty():
             break
-        large = rest.join(sets, "set")
+        large = rest.join(sets.select("set", "places"), "set")
     groups = checkpointed(likely_groups(leaves, sets, threshold))
     links = confirmed_links(groups, sets, docs, width, percent)
     if not rest.isEmpty():
