@@ -25,7 +25,7 @@ PLACES = 128  # places of a signature, of which branching uses the first BRANCHE
 BRANCHES = 48
 TREES = 12
 NODE_ROWS = 1024
-DEPTH = 8
+DEPTH = 6
 
 _random = np.random.default_rng(77)
 _FACTORS = _random.integers(0, 2**32, (PLACES, 1), dtype=np.uint32) | np.uint32(1)
@@ -221,9 +221,9 @@ def find_near_copies(docs: DataFrame, width: int = 5, percent: int = 80, trees:
                              F.first("signature").alias("signature")))
 
     trunks = F.explode(F.array(*[F.lit(t).cast("long") for t in range(trees)])).alias("node")
-    large, leaves = sets.select("set", "places", trunks), None
+    onward = F.explode(_children(F.col("node"), threshold)).alias("node")
+    gone_on, leaves = sets.select("set", "places", trunks).select("set", onward), None
     for _ in range(depth):
-        gone_on = large.select("set", F.explode(_children(F.col("node"), threshold)).alias("node"))
         sizes = gone_on.groupBy("node").agg(F.count("*").alias("size")).where("size > 1")
         nodes = checkpointed(gone_on.join(sizes, "node"))
         small = nodes.where(F.col("size") <= node_rows).select("node", "set")
@@ -231,7 +231,7 @@ def find_near_copies(docs: DataFrame, width: int = 5, percent: int = 80, trees:
         rest = nodes.where(F.col("size") > node_rows).select("node", "set")
         if rest.isEmpty():
             break
-        large = rest.join(sets.select("set", "places"), "set")
+        gone_on = checkpointed(rest.join(sets.select("set", "places"), "set").select("set", onward))
     groups = checkpointed(likely_groups(leaves, sets, threshold))
     links = confirmed_links(groups, sets, docs, width, percent)
     if not rest.isEmpty():
