@@ -68,7 +68,10 @@ def refused_payload(error: Column, exec_state: Column, amount: Column, id_type_o
 def parse_payload(params: Column) -> list[Column]:
     """params_status plus the typed fields of a payload, NULL unless the status is ``ok``."""
     variant = F.try_parse_json(params)
-    is_object = variant.isNotNull() & F.schema_of_variant(variant).startswith("OBJECT")
+    # The parser stops after the first value; wrapped in a list and in an object, text after it breaks the syntax.
+    whole = (F.try_parse_json(F.concat(F.lit("["), params, F.lit("]"))).isNotNull()
+             & F.try_parse_json(F.concat(F.lit('{"v":'), params, F.lit("}"))).isNotNull())
+    is_object = variant.isNotNull() & F.schema_of_variant(variant).startswith("OBJECT") & whole
     status = (F.when(params.isNull(), F.lit("null"))
               .when(is_object, F.lit("ok"))
               .otherwise(F.lit("invalid")))

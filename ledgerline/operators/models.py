@@ -19,14 +19,14 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
+from ledgerline.functions.money import net_divide
 from ledgerline.functions.timecols import day_of
 from ledgerline.operators import posting
 from ledgerline.operators.audit_log import parse_audit_params
-from ledgerline.operators.valuation import value_operations
 from ledgerline.session import checkpointed
 
 
@@ -34,65 +34,75 @@ def _signed_log(c: F.Column) -> F.Column:
     return F.signum(c) * F.log1p(F.abs(c))
 
 
-def _holdout(column: str, share: float = 0.2, seed: int = 7) -> F.Column:
-    """A repeatable split on a key: True for the held-out share."""
-    return F.pmod(F.xxhash64(F.lit(seed), F.col(column)), F.lit(1000)) < F.lit(int(share * 1000))
+RISK_FEATURES = ["log_amount", "log_opening", "log_margin", "past_denials", "past_debits"]
 
 
-def debit_examples(outcomes: DataFrame) -> DataFrame:
-    """Debits that reached the funds check, with features known before the decision and the label."""
-    debits = outcomes.filter((F.col("direction") == -1) & F.col("balance_before").isNotNull()
-                             & F.col("amount_oper").isNotNull())
-    amount = F.col("amount_oper").cast("double")
-    balance = F.col("balance_before").cast("double")
-    return debits.select(
-        "request_id", "id_user", "dt", "amount_oper", "balance_before",
-        _signed_log(amount).alias("log_amount"),
-        _signed_log(balance).alias("log_balance"),
-        _signed_log(balance - amount).alias("log_margin"),
-        (F.col("exec_state") == posting.DENIED).cast("double").alias("label"),
-        _holdout("request_id").alias("held_out"))
+def debit_examples(outcomes: DataFrame, users: DataFrame) -> DataFrame:
+    """Debits that reached the funds check, with the label and what was known when the day began.
+
+    That is the amount, the user's opening balance, and how many debits of earlier days they sent and were
+    denied. The balance at the moment of the decision would give the answer away, so it isn't used.
+    """
+    debits = (outcomes.filter((F.col("direction") == -1) & F.col("balance_before").isNotNull()
+                              & F.col("amount_oper").isNotNull())
+              .select("request_id", "id_user", "dt", "amount_oper", day_of(F.col("dt")).alias("_day"),
+                      (F.col("exec_state") == posting.DENIED).cast("double").alias("label")))
+    earlier = Window.partitionBy("id_user").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    past = (debits.groupBy("id_user", "_day").agg(F.count("*").alias("n"), F.sum("label").alias("denied"))
+            .select("id_user", "_day", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("_n"),
+                    F.coalesce(F.sum("denied").over(earlier), F.lit(0.0)).alias("_denied")))
+    amount, opening = (F.col(c).cast("double") for c in ("amount_oper", "user_balance"))
+    return (debits.join(past, ["id_user", "_day"]).join(users.select("id_user", "user_balance"), "id_user")
+            .select("request_id", "id_user", "dt", "amount_oper", "label", _signed_log(amount).alias("log_amount"),
+                    _signed_log(opening).alias("log_opening"), _signed_log(opening - amount).alias("log_margin"),
+                    ((F.col("_denied") + 0.5) / (F.col("_n") + 1)).alias("past_denials"),
+                    F.log1p("_n").alias("past_debits")))
 
 
 def denial_risk(requests: DataFrame, users: DataFrame, type_opers: DataFrame) -> DataFrame:
     """Probability that each debit is refused for lack of funds, from a logistic model.
 
-    The model is fitted on past postings outside a repeatable held-out fifth of
-    the request ids and applied to every debit; ``held_out`` marks the rows the
-    model never saw, on which its accuracy can be measured.
+    The model is fitted on the first four fifths of the debits by time and applied to all; ``held_out`` marks the later
+    ones, which it never saw and on which its accuracy can be measured.
     """
-    examples = checkpointed(debit_examples(posting.posting_outcomes(requests, users, type_opers)))
-    features = VectorAssembler(inputCols=["log_amount", "log_balance", "log_margin"], outputCol="features")
-    model = Pipeline(stages=[features, LogisticRegression(maxIter=50, regParam=0.0)]).fit(
-        examples.filter(~F.col("held_out")))
-    scored = model.transform(examples)
-    return scored.select("request_id", "id_user", "dt", "amount_oper", "balance_before",
-                         vector_to_array("probability")[1].alias("denial_probability"),
-                         F.col("prediction").cast("int").alias("predicted_denied"),
-                         F.col("label").cast("int").alias("denied"), "held_out")
-
-
-def daily_country_turnover(ops: DataFrame, users: DataFrame, countries: DataFrame,
-                           currencies: DataFrame, type_opers: DataFrame) -> DataFrame:
-    valued = value_operations(ops, users, currencies, type_opers).join(
-        countries.select("id_country", "name_country"), "id_country")
+    examples = checkpointed(debit_examples(posting.posting_outcomes(requests, users, type_opers), users))
+    seconds = F.unix_timestamp(F.col("dt").cast("timestamp"))
+    cut = examples.agg(F.percentile_approx(seconds, 0.8)).first()[0]
+    later = F.coalesce(seconds > F.lit(cut), F.lit(False))
+    known = VectorAssembler(inputCols=RISK_FEATURES, outputCol="features").transform(examples.filter(~later))
+    risk = F.lit(0.0)
+    if cut is not None:
+        model = LogisticRegression(maxIter=50, regParam=1e-4).fit(known)
+        risk = sum((F.lit(float(c)) * F.col(f) for c, f in zip(model.coefficients, RISK_FEATURES)), F.lit(float(model.intercept)))
+    return examples.select("request_id", "id_user", "dt", "amount_oper", (1 / (1 + F.exp(-risk))).alias("denial_probability"),
+                           (risk > 0).cast("int").alias("predicted_denied"), F.col("label").cast("int").alias("denied"),
+                           later.alias("held_out"))
+
+
+def daily_country_turnover(ops: DataFrame, users: DataFrame, countries: DataFrame, currencies: DataFrame) -> DataFrame:
+    """Base-currency turnover per country name and day, operations of unknown types included."""
+    valued = (ops.select("dt", "id_user", "amount_oper").join(users.select("id_user", "id_currency", "id_country"), "id_user")
+              .join(currencies.select("id_currency", "base_rate"), "id_currency")
+              .join(countries.select("id_country", "name_country"), "id_country")
+              .withColumn("net", net_divide(F.col("amount_oper"), F.col("base_rate"))))
     return (valued.groupBy("name_country", day_of(F.col("dt")).alias("dt_date"))
             .agg(F.sum("net").alias("turnover")))
 
 
 def turnover_forecast(ops: DataFrame, users: DataFrame, countries: DataFrame, currencies: DataFrame,
-                      type_opers: DataFrame, horizon: int = 7) -> DataFrame:
+                      horizon: int = 7) -> DataFrame:
     """Each country's daily base-currency turnover for the ``horizon`` days after the history.
 
     Per country a line turnover = a + b * day is fitted by least squares from
     five sums (a partial aggregate), and evaluated on the following days; a
     country with one day of history gets a flat forecast.
     """
-    daily = daily_country_turnover(ops, users, countries, currencies, type_opers).filter(
+    daily = daily_country_turnover(ops, users, countries, currencies).filter(
         F.col("turnover").isNotNull())
     last_day = daily.agg(F.max("dt_date").alias("d")).first()["d"]
     if last_day is None:
-        return daily.select("name_country", "dt_date", F.col("turnover").cast("double").alias("forecast")).limit(0)
+        return daily.select(F.col("name_country").alias("country_name"), "dt_date",
+                            F.col("turnover").cast("double").alias("forecast")).limit(0)
     x = F.datediff(F.col("dt_date"), F.lit(last_day)).cast("double")
     y = F.col("turnover").cast("double")
     fits = daily.groupBy("name_country").agg(

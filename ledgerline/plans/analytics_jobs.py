@@ -117,8 +117,7 @@ def run_denial_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_turnover_forecast(spark: SparkSession, data_dir: str, horizon: int = 7) -> DataFrame:
     t = Ledger(spark, data_dir)
-    return models.turnover_forecast(t.user_operations, t.users, t.countries_dim, t.currencies_dim,
-                                    t.type_opers_dim, horizon)
+    return models.turnover_forecast(t.user_operations, t.users, t.countries_dim, t.currencies_dim, horizon)
 
 
 def run_amount_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -106,7 +106,7 @@ def ingest_log(spark: SparkSession, path: str, table: str, quarantine: str) -> D
     good = parsed.filter(~bad).withColumn("dt_date", day_of(F.col("dt")))
     (good.repartitionByRange("dt_date", *A.LOG_KEY).write.mode("errorifexists")
      .partitionBy("dt_date").parquet(table))
-    return spark.read.parquet(table).select(*A.PARSED_COLUMNS)
+    return spark.read.schema(good.schema).parquet(table).select(*A.PARSED_COLUMNS)
 
 
 def rotate_log(table: str, spark: SparkSession, as_of, keep_days: int = 7) -> list[_dt.date]:

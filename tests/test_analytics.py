@@ -75,23 +75,22 @@ def test_heavy_hitters(spark, sf0001):
     assert all(counts[u] >= 0.005 * total and abs(c - counts[u]) <= 0.001 * total for u, c in got.items())
 
 
-def test_denial_model_holds_up_on_held_out_requests(spark, sf0001):
-    t = Ledger(spark, sf0001)
-    scored = models.denial_risk(t.requests, t.users, t.type_opers)
-    held = scored.filter("held_out")
-    accuracy = held.agg(F.avg((F.col("predicted_denied") == F.col("denied")).cast("double"))).first()[0]
-    base_rate = held.agg(F.avg("denied")).first()[0]
-    assert accuracy >= max(base_rate, 1 - base_rate)
+def test_denial_model_ranks_later_requests(spark, sf001):
+    t = Ledger(spark, sf001)
+    later = models.denial_risk(t.requests, t.users, t.type_opers).filter("held_out").toPandas()
+    ranks, denied = later["denial_probability"].rank(), later["denied"] == 1
+    wins = ranks[denied].sum() - denied.sum() * (denied.sum() + 1) / 2
+    assert wins / (denied.sum() * (~denied).sum()) > 0.75
+    assert later["denial_probability"].between(0.001, 0.999).mean() > 0.5
 
 
 def test_forecast_recovers_a_linear_trend(spark):
     countries = spark.createDataFrame([(1, "Aland")], schemas.COUNTRIES)
     currencies = spark.createDataFrame([(1, "RUB", D("1.00000"))], schemas.CURRENCIES)
-    types = spark.createDataFrame([(1, "Top-up", D("0.00"), 1)], schemas.TYPE_OPERS)
     users = spark.createDataFrame([(1, D("0.00"), 1, 1)], schemas.USERS)
     rows = [(i, dt.datetime(2024, 1, 1) + dt.timedelta(days=i), 1, 1, 1, D(100 + 10 * i)) for i in range(10)]
     ops = spark.createDataFrame(rows, schemas.USER_OPERATIONS)
-    got = sorted(models.turnover_forecast(ops, users, countries, currencies, types, horizon=3).collect(),
+    got = sorted(models.turnover_forecast(ops, users, countries, currencies, horizon=3).collect(),
                  key=lambda r: r["dt_date"])
     assert [r["dt_date"] for r in got] == [dt.date(2024, 1, 11), dt.date(2024, 1, 12), dt.date(2024, 1, 13)]
     assert [round(r["forecast"], 6) for r in got] == [200.0, 210.0, 220.0]

@@ -67,7 +67,8 @@ def test_parse_payloads(spark):
         '{"error": "invalid id_user", "exec_state": "error", "amount_oper": null, "id_type_oper": null, "note": "x"}',
         '{"exec_state": "executed", "amount_oper": 1',
         None,
-        '[1, 2]']
+        '[1, 2]',
+        '{"amount_oper": 1} x', '{"amount_oper": 1}, "b": 2', '{"amount_oper": 1}}', '{"amount_oper": 1}]']
     log = spark.createDataFrame([(dt.datetime(2024, 1, 1), 1, 1, p) for p in rows], schemas.LOG_USERS)
     got = {r["Params"]: r for r in A.parse_audit_params(log).collect()}
     first = got[rows[0]]
@@ -77,7 +78,15 @@ def test_parse_payloads(spark):
     assert got[rows[2]]["params_status"] == "ok" and got[rows[2]]["amount_oper"] is None
     assert got[rows[3]]["params_status"] == "invalid" and got[rows[3]]["exec_state"] is None
     assert got[None]["params_status"] == "null"
-    assert got[rows[5]]["params_status"] == "invalid"
+    assert all(got[r]["params_status"] == "invalid" for r in rows[5:])
+
+
+def test_ingest_of_an_empty_and_an_all_invalid_log(spark, tmp_path):
+    for name, rows in (("empty", []), ("invalid", [(dt.datetime(2024, 1, 1), 1, 1, "made up")])):
+        folder = str(tmp_path / name)
+        spark.createDataFrame(rows, schemas.LOG_USERS).write.parquet(f"{folder}/log")
+        stored = log_jobs.ingest_log(spark, f"{folder}/log", f"{folder}/table", f"{folder}/bad")
+        assert stored.count() == 0 and spark.read.schema(schemas.LOG_USERS).parquet(f"{folder}/bad").count() == len(rows)
 
 
 def test_ingest_quarantines_unreadable_rows(spark, tmp_path):

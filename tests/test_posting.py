@@ -14,6 +14,7 @@ from hypothesis import strategies as st
 from ledgerline import schemas
 from ledgerline.operators import posting
 from ledgerline.plans import posting_jobs
+from ledgerline.sources import Ledger
 from tests.fixtures import POSTING_EXPECTED, dimensions, request_rows, requests_frame
 
 
@@ -53,7 +54,6 @@ def test_derived_tables(spark):
 
 
 def test_law_closing_equals_opening_plus_signed_journal(spark, sf0001):
-    from ledgerline.sources import Ledger
     from pyspark.sql import functions as F
 
     t = Ledger(spark, sf0001)
@@ -114,6 +114,21 @@ def test_split_batches_equal_one_batch(spark, requests, cut):
     assert sorted(whole.collect()) == sorted(first.union(second).collect())
 
 
+def test_copies_across_arrow_batches_post_once(spark, sf0001):
+    t = Ledger(spark, sf0001)
+    copied = t.requests.unionByName(t.requests)
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before, results = spark.conf.get(setting), []
+    try:
+        for size in ("1", "7", "10000"):
+            spark.conf.set(setting, size)
+            results.append(sorted(posting.posting_outcomes(copied, t.users, t.type_opers).collect(), key=lambda r: r["request_id"]))
+    finally:
+        spark.conf.set(setting, before)
+    assert results[0] == results[1] == results[2]
+    assert len(results[0]) == t.requests.select("request_id").distinct().count()
+
+
 def test_large_balances_beyond_int64_cents(spark):
     _, _, types, _ = dimensions(spark)
     users = spark.createDataFrame([(1, D("99999999999999999.00"), 1, 1)], schemas.USERS)
@@ -128,7 +143,6 @@ def test_large_balances_beyond_int64_cents(spark):
 
 
 def test_busy_user_chunks_equal_the_serial_fold(spark, sf001):
-    from ledgerline.sources import Ledger
 
     t = Ledger(spark, sf001)
     serial = posting.posting_outcomes(t.requests, t.users, t.type_opers, hot_rows=10**12)
@@ -169,7 +183,6 @@ def test_ingest_rejects_a_file_with_other_types(spark, tmp_path):
 
 
 def test_tables_stored_without_a_defaulted_column(spark, tmp_path):
-    from ledgerline.sources import Ledger
 
     folder = str(tmp_path)
     spark.createDataFrame([(1, 1, 1), (2, 1, 2)], "id_user bigint, id_currency int, id_country int") \
