@@ -24,8 +24,8 @@ from ledgerline.session import checkpointed, ship_package
 PLACES = 128  # places of a signature, of which branching uses the first BRANCHES
 BRANCHES = 48
 TREES = 12
-NODE_ROWS = 1024
-DEPTH = 6
+NODE_ROWS = 4096  # a matrix of all pairs of a node takes 64 MB
+DEPTH = 8
 
 _random = np.random.default_rng(77)
 _FACTORS = _random.integers(0, 2**32, (PLACES, 1), dtype=np.uint32) | np.uint32(1)
@@ -138,12 +138,12 @@ def likely_groups(nodes: DataFrame, signatures: DataFrame, threshold: float) ->
 
 def _linked(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
     """All pairs with 100 * intersection >= percent * union, by exact intersections."""
-    sizes = np.array([len(s) for s in sets])
-    owner = np.repeat(np.arange(len(sets)), sizes)
+    sizes = np.array([len(s) for s in sets], np.float32)
+    owner = np.repeat(np.arange(len(sets)), sizes.astype(np.int64))
     _, number, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     shared = count[number] > 1
     owner, number = owner[shared], (np.cumsum(count > 1) - 1)[number[shared]]
-    common = np.zeros((len(sets), len(sets)), np.float64)
+    common = np.zeros((len(sets), len(sets)), np.float32)
     order = np.argsort(number, kind="stable")
     owner, number = owner[order], number[order]
     for low in range(0, int((count > 1).sum()), 4096):
