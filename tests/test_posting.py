@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
+import random
 import tempfile
 from decimal import Decimal as D
 
@@ -142,25 +143,59 @@ def test_large_balances_beyond_int64_cents(spark):
     assert out[3]["exec_state"] == "executed" and out[3]["balance_after"] == D("0.00")
 
 
-def test_busy_user_chunks_equal_the_serial_fold(spark, sf001):
+def _posted_in_order(requests, balances, directions):
+    """Plain loop over distinct requests in order: (request_id, state, balance before, balance after)."""
+    balances, found = dict(balances), []
+    for request_id, _, _, user, amount, kind in sorted(set(requests), key=lambda r: (r[1], r[0])):
+        before, direction = balances[user], directions[kind]
+        moved = before + amount * direction
+        if direction == -1 and before < amount:
+            found.append((request_id, "denied", before, before))
+        elif abs(moved) > D("99999999999999999.99"):
+            found.append((request_id, "error", before, None))
+        else:
+            balances[user] = moved
+            found.append((request_id, "executed", before, moved))
+    return sorted(found)
 
-    t = Ledger(spark, sf001)
-    serial = posting.posting_outcomes(t.requests, t.users, t.type_opers, hot_rows=10**12)
-    for rounds in (1, 3):
-        chunked = posting.decide(posting.classify_rows(t.requests, t.users, t.type_opers), hot_rows=0, rounds=rounds)
-        assert sorted(chunked.collect()) == sorted(serial.collect())
+
+def _states(outcomes):
+    return sorted((r["request_id"], r["exec_state"], r["balance_before"], r["balance_after"]) for r in outcomes.collect())
+
+
+def test_busy_user_with_refusals_in_hundreds_of_hours(spark):
+    _, _, types, _ = dimensions(spark)
+    users = spark.createDataFrame([(1, D("20.00"), 1, 1), (2, D("-30.00"), 1, 1)], schemas.USERS)
+    draw = random.Random(4)
+    rows = []
+    for i in range(6000):
+        # Every third day has debits only and runs dry; on the others, credits build up a reserve.
+        at = dt.datetime(2024, 1, 1) + dt.timedelta(minutes=10 * (i // 2))
+        kind = 2 if at.day % 3 == 0 or draw.random() < 0.4 else 1
+        rows.append((i, at, at, 1 + (i % 7 == 0), D(draw.randrange(0, 9000)) / 100, kind))
+    expected = _posted_in_order(rows, {1: D("20.00"), 2: D("-30.00")}, {1: 1, 2: -1})
+    denied = {r[0] for r in expected if r[1] == "denied"}
+    assert len({rows[i][1].replace(minute=0) for i in denied}) > 100
+    frame = spark.createDataFrame(rows + rows[::3], schemas.REQUESTS)
+    assert _states(posting.posting_outcomes(frame, users, types)) == expected
+    hours = posting._judged_hours(posting._in_hours(posting.classify_rows(frame, users, types)))
+    safe = {r["safe"]: r["count"] for r in hours.groupBy("safe").count().collect()}
+    assert safe[True] > 100  # refusals don't make all later hours unsafe
+
+
+_near_limit = st.sampled_from([D("99999999999999999.00"), D("-99999999999999999.00"), D("0.50"), D("-70.00"), D("120.00")])
 
 
 @settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(st.lists(st.tuples(st.sampled_from([1, 2]), _amount, _kind, st.integers(0, 3 * 3600)), min_size=1, max_size=30))
-def test_chunked_rounds_equal_the_serial_fold(spark, requests):
-    _, _, types, users = dimensions(spark)
+@given(st.lists(st.tuples(st.sampled_from([1, 2]), st.one_of(_amount, _near_limit), st.sampled_from([1, 2]),
+                          st.integers(0, 9 * 3600)), min_size=1, max_size=40), _near_limit)
+def test_hours_equal_a_plain_loop(spark, requests, opening):
+    _, _, types, _ = dimensions(spark)
+    users = spark.createDataFrame([(1, opening, 1, 1), (2, D("100.00"), 1, 1)], schemas.USERS)
     rows = [(i + 1, dt.datetime(2024, 1, 1) + dt.timedelta(seconds=s), dt.datetime(2024, 1, 1), u, a, k)
             for i, (u, a, k, s) in enumerate(requests)]
-    frame = spark.createDataFrame(rows + rows[:3], schemas.REQUESTS)
-    serial = posting.posting_outcomes(frame, users, types, hot_rows=10**12)
-    chunked = posting.decide(posting.classify_rows(frame, users, types), hot_rows=0, rounds=2)
-    assert sorted(chunked.collect()) == sorted(serial.collect())
+    outcomes = posting.posting_outcomes(spark.createDataFrame(rows + rows[:3], schemas.REQUESTS), users, types)
+    assert _states(outcomes) == _posted_in_order(rows, {1: opening, 2: D("100.00")}, {1: 1, 2: -1})
 
 
 def test_ingest_rejects_a_file_with_other_types(spark, tmp_path):
