@@ -86,13 +86,14 @@ def _even_out(placed: DataFrame, total: int, shards: int) -> DataFrame:
              .withColumn("over_before", F.coalesce(F.sum("over").over(before), F.lit(0)))
              .withColumn("free_before", F.coalesce(F.sum("free").over(before), F.lit(0))))
     loads = checkpointed(loads)
-    gaps = loads.where("free > 0").agg(F.array_sort(F.collect_list(
-        F.struct("free_before", "free", "shard", "load"))).alias("_gaps"))
-    own = loads.select(F.col("shard").alias("_label"), "quota", "over_before")
+    # Every row of this small table also lists the shards with gaps.
+    gaps = F.array_sort(F.collect_list(F.when(F.col("free") > 0, F.struct("free_before", "free", "shard", "load")))
+                        .over(Window.partitionBy(F.lit(0))))
+    own = loads.select(F.col("shard").alias("_label"), "quota", "over_before", gaps.alias("_gaps"))
     spare = F.col("over_before") + F.col("_rank") - F.col("quota")  # its number among all rows beyond a quota
     gap = F.element_at(F.filter("_gaps", lambda g: g["free_before"] <= F.col("_spare")), -1)
     stays = F.col("_rank") < F.col("quota")
-    return (ranked.join(F.broadcast(own), "_label").crossJoin(F.broadcast(gaps))
+    return (ranked.join(F.broadcast(own), "_label")
             .withColumn("_spare", spare)
             .withColumn("_gap", F.when(~stays, gap))
             .select("doc_id", "size", "text_crc32",
