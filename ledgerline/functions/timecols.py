@@ -39,8 +39,8 @@ def as_date(value) -> _dt.date | None:
 
 
 def ntz(value) -> Column:
-    """A TIMESTAMP_NTZ literal."""
-    return F.lit(as_datetime(value).isoformat(sep=" ")).cast("timestamp_ntz")
+    """A TIMESTAMP_NTZ literal; None gives NULL, with which no comparison holds."""
+    return F.lit(None if value is None else as_datetime(value).isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def day_lit(value) -> Column:
@@ -80,7 +80,9 @@ def epoch_seconds(ts: Column) -> Column:
 
 
 def in_days(ts: Column, first_day, last_day) -> Column:
-    """first_day <= date(ts) <= last_day, written as a range on ts so it reaches the scan."""
+    """first_day <= date(ts) <= last_day, written as a range on ts so it reaches the scan; no row has a NULL bound's days."""
+    if first_day is None or last_day is None:
+        return F.lit(False)
     start = midnight(first_day)
     end = midnight(last_day) + _dt.timedelta(days=1)
     return (ts >= ntz(start)) & (ts < ntz(end))

@@ -46,14 +46,11 @@ def daily_active_users(ops: DataFrame, users: DataFrame) -> DataFrame:
 def approx_daily_active_users(ops: DataFrame, users: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Approximate distinct active users per day and country from mergeable HLL sketches.
 
-    Each task builds one sketch per (day, country) and only sketches are
-    shuffled; with ``lg_config_k`` 14 the relative standard error is below 1%.
+    The journal is reduced to users' days; each task then builds one sketch per (day, country); with ``lg_config_k`` 14 the relative standard error is below 1%.
     Small groups are held as exact coupon lists inside the sketch, and the
     estimate is rounded to a whole number of users.
     """
-    joined = (ops.select("id_user", day_of(F.col("dt")).alias("dt_date"))
-              .join(users.select("id_user", "id_country"), "id_user"))
-    return (joined.groupBy("dt_date", "id_country")
+    return (_user_days(ops, users).groupBy("dt_date", "id_country")
             .agg(F.hll_sketch_agg("id_user", lg_config_k).alias("sketch"))
             .select("dt_date", "id_country",
                     F.round(F.hll_sketch_estimate("sketch")).cast("double").alias("active_users_estimate")))
@@ -63,11 +60,9 @@ def dormant_users(users: DataFrame, ops: DataFrame, as_of, days: int = 14) -> Da
     """Users with no operation in the ``days`` before ``as_of``, with their last activity and balance."""
     end = as_datetime(as_of)
     start = end - _dt.timedelta(days=days)
-    before = ops.filter(F.col("dt") < ntz(end))
-    recent = before.filter(F.col("dt") >= ntz(start)).select("id_user")
-    last = before.groupBy("id_user").agg(F.max("dt").alias("last_activity"))
-    return (users.select("id_user", "user_balance").join(recent, "id_user", "left_anti")
-            .join(last, "id_user", "left")
+    last = ops.filter(F.col("dt") < ntz(end)).groupBy("id_user").agg(F.max("dt").alias("last_activity"))
+    return (users.select("id_user", "user_balance").join(last, "id_user", "left")
+            .filter(F.col("last_activity").isNull() | (F.col("last_activity") < ntz(start)))
             .select("id_user", "last_activity", "user_balance"))
 
 

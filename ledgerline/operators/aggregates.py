@@ -44,6 +44,12 @@ def daily_aggregates(ops: DataFrame, users: DataFrame, day) -> DataFrame:
     return daily_aggregates_span(ops, users, day, day)
 
 
+def latest_sums(stored: DataFrame) -> DataFrame:
+    """Stored per-currency daily sums with one row per key: a later run, with a greater id, replaces an earlier one."""
+    return (stored.groupBy(*KEY, "id_currency")
+            .agg(F.max_by("amount_aggregate", "id_aggr_cur").alias("amount_aggregate")))
+
+
 def upsert_aggregates(existing: DataFrame, fresh: DataFrame) -> DataFrame:
     """Merge fresh sums into stored ones on the natural key.
 

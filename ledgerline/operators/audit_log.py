@@ -13,11 +13,11 @@ from __future__ import annotations
 import datetime as _dt
 import re
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions import audit_json
-from ledgerline.functions.timecols import as_date, day_of
+from ledgerline.functions.timecols import as_date, day_of, epoch_micros
 
 LOG_COLUMNS = ["dt", "idUser", "idAction", "Params"]
 LOG_KEY = ["idUser", "idAction", "dt"]
@@ -135,8 +135,8 @@ def refusal_rates(log: DataFrame) -> DataFrame:
 def log_journal_reconciliation(log: DataFrame, ops: DataFrame) -> DataFrame:
     """Keys (user, second, type, amount) where executed log rows and journal rows differ in count."""
     key = ["id_user", "dt", "id_type_oper", "amount_oper"]
-    parsed = parse_audit_params(log.distinct())
-    logged = (parsed.filter((F.col("params_status") == "ok") & (F.col("exec_state") == "executed"))
+    executed = parse_audit_params(log).filter((F.col("params_status") == "ok") & (F.col("exec_state") == "executed"))
+    logged = (executed.select(*LOG_COLUMNS, "id_type_oper", "amount_oper").distinct()
               .select(F.col("idUser").alias("id_user"), "dt", "id_type_oper", "amount_oper")
               .groupBy(*key).agg(F.count(F.lit(1)).alias("log_rows")))
     journal = ops.groupBy(*key).agg(F.count(F.lit(1)).alias("journal_rows"))
@@ -186,3 +186,37 @@ def audit_balance_mismatches(log: DataFrame, type_opers: DataFrame) -> DataFrame
             .filter(~F.col("balance_after").eqNullSafe(F.col("expected_after")))
             .select("dt", "idUser", "idAction", "id_type_oper", "amount_oper", "balance_before", "balance_after",
                     "expected_after"))
+
+
+def denial_recovery(log: DataFrame, span_hours: int = 24) -> DataFrame:
+    """Per day, how many denied debits the user followed up within ``span_hours`` by a top-up or an equal or larger debit.
+
+    Time is cut into buckets of one span, so the rows that may answer a denial lie in its bucket or the next one.
+    Executed rows stand in their own bucket and, as ``ahead``, in the one before. Running maxima from the end of the
+    own bucket and from the start of the next cover the span exactly, and no task holds more than two spans of a user.
+    """
+    span = span_hours * 3_600_000_000
+    parsed = parse_audit_params(log).filter((F.col("params_status") == "ok")
+                                            & F.col("exec_state").isin("denied", "executed"))
+    rows = (parsed.select(*LOG_COLUMNS, "exec_state", "amount_oper").distinct()
+            .withColumn("at", epoch_micros(F.col("dt"))).withColumn("bucket", F.floor(F.col("at") / span))
+            .withColumn("denied", F.col("exec_state") == "denied"))
+    answers = rows.filter(~F.col("denied") & F.col("idAction").isin(1, 2))
+    both = (rows.filter("denied").withColumn("ahead", F.lit(False)).withColumn("until", F.col("at") + span)
+            .unionByName(answers.withColumn("ahead", F.lit(False)).withColumn("until", F.col("at")))
+            .unionByName(answers.withColumn("ahead", F.lit(True)).withColumn("until", F.col("at"))
+                         .withColumn("bucket", F.col("bucket") - 1)))
+    of_bucket = Window.partitionBy("idUser", "bucket")
+    after = of_bucket.orderBy(F.desc("at")).rangeBetween(Window.unboundedPreceding, -1)
+    before_end = of_bucket.orderBy("until").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+
+    def best(action: int, value: Column) -> Column:
+        def among(ahead: bool) -> Column:
+            return F.max(F.when(~F.col("denied") & (F.col("ahead") == ahead) & (F.col("idAction") == action), value))
+        return F.greatest(among(False).over(after), among(True).over(before_end))
+
+    found = both.select("dt", "denied", "amount_oper", best(1, F.lit(1)).alias("top_up"),
+                        best(2, F.col("amount_oper")).alias("largest")).filter("denied")
+    return (found.groupBy(day_of(F.col("dt")).alias("dt_date"))
+            .agg(F.count(F.lit(1)).alias("denials"), F.count("top_up").alias("topped_up"),
+                 F.count(F.when(F.col("largest") >= F.col("amount_oper"), True)).alias("recovered")))

@@ -128,3 +128,14 @@ def run_amount_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_user_segments(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     t = Ledger(spark, data_dir)
     return models.user_segments(t.user_operations, t.users, t.log_users, k)
+
+
+def run_trial_balance(spark: SparkSession, data_dir: str, from_day="2026-03-01", to_day="2026-03-28") -> DataFrame:
+    t = Ledger(spark, data_dir)
+    return balances.trial_balance(t.users, t.user_operations, from_day, to_day)
+
+
+def run_account_statements(spark: SparkSession, data_dir: str, from_day="2026-03-08",
+                           to_day="2026-03-21") -> DataFrame:
+    t = Ledger(spark, data_dir)
+    return balances.account_statements(t.users, t.user_operations, t.type_opers_dim, from_day, to_day)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline import schemas
-from ledgerline.functions.timecols import as_date, day_of, ntz
+from ledgerline.functions.timecols import as_date, day_of, in_days, ntz
 from ledgerline.operators import audit_log as A
 from ledgerline.session import checkpointed, fresh_path
 from ledgerline.sources import Ledger, read_table, table_path
@@ -155,17 +155,24 @@ def run_migrate_log(spark: SparkSession, data_dir: str, view: str = "log_users")
     return migrate_log(Ledger(spark, data_dir).log_users, table, view=view)
 
 
+def _keyed(log: DataFrame) -> DataFrame:
+    """The rows that the migrated table would hold, without writing it."""
+    return A.with_day(A.dedupe_log(log))
+
+
 def run_partition_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.partition_stats(_migrated(spark, data_dir, "partition_stats")[1])
+    return A.partition_stats(_keyed(Ledger(spark, data_dir).log_users))
 
 
 def run_read_partition(spark: SparkSession, data_dir: str, name: str = "p20260314") -> DataFrame:
-    return A.read_partition(_migrated(spark, data_dir, "read_partition")[1], name)
+    """One day's partition, for which only that day of the log is read."""
+    day = A.day_of_partition(name)
+    return A.read_partition(_keyed(Ledger(spark, data_dir).log_users.filter(in_days(F.col("dt"), day, day))), name)
 
 
 def run_rotation_plan(spark: SparkSession, data_dir: str, as_of="2026-03-28", keep_days: int = 7,
                       ahead_days: int = 2) -> DataFrame:
-    return A.rotation_plan(_migrated(spark, data_dir, "rotation_plan")[1], as_of, keep_days, ahead_days)
+    return A.rotation_plan(_keyed(Ledger(spark, data_dir).log_users), as_of, keep_days, ahead_days)
 
 
 def run_rotate_log(spark: SparkSession, data_dir: str, as_of="2026-03-28", keep_days: int = 7) -> DataFrame:
@@ -206,3 +213,7 @@ def run_audit_sample(spark: SparkSession, data_dir: str, fraction: float = 0.01,
 def run_audit_balance_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Ledger(spark, data_dir)
     return A.audit_balance_mismatches(t.log_users, t.type_opers_dim)
+
+
+def run_denial_recovery(spark: SparkSession, data_dir: str, span_hours: int = 24) -> DataFrame:
+    return A.denial_recovery(Ledger(spark, data_dir).log_users, span_hours)

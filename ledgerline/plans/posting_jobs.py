@@ -19,12 +19,9 @@ outcomes, journal, log and balances as one clean run.
 from __future__ import annotations
 
 import datetime as _dt
-import os
-import re
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -34,24 +31,9 @@ from ledgerline.functions.timecols import ntz
 from ledgerline.operators import posting
 from ledgerline.session import fresh_path
 from ledgerline.sources import Ledger, read_table, table_path
+from ledgerline.sources.files import folders_holding
 
 
-def _with_run(schema: T.StructType) -> T.StructType:
-    return T.StructType([*schema.fields, T.StructField("run", T.StringType(), True)])
-
-
-def _read_optional(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
-    """The table at ``path``, or None when nothing was stored there yet."""
-    local = path[len("file:"):] if path.startswith("file:") else path
-    if "://" not in path and not os.path.exists(local):
-        return None
-    try:
-        return spark.read.schema(_with_run(schema)).parquet(path)
-    except AnalysisException:
-        return None
-
-
-_RUN_FOLDER = re.compile(r"/run=([^/]+)/")
 _MARKER = T.StructType([T.StructField("finished_at", T.TimestampNTZType(), True)])
 
 
@@ -75,12 +57,15 @@ def _finish_run(spark: SparkSession, store: str, run: str, opening: DataFrame) -
     marker.coalesce(1).write.mode("overwrite").parquet(f"{store}/runs/run={run}")
 
 
-def _runs(frame: DataFrame | None) -> list[str]:
-    """The runs a stored table holds, read from its file listing rather than from the files."""
-    if frame is None:
-        return []
-    runs = {match.group(1) for path in frame.inputFiles() for match in [_RUN_FOLDER.search(path)] if match}
-    return sorted(runs)
+def _runs(spark: SparkSession, store: str, name: str) -> list[str]:
+    """The runs whose part of a stored table was committed as a whole, oldest first."""
+    return [folder.removeprefix("run=") for folder in folders_holding(spark, f"{store}/{name}/run=*/_SUCCESS")]
+
+
+def _stored(spark: SparkSession, store: str, name: str, schema: T.StructType, runs: list[str]) -> DataFrame:
+    if not runs:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*[f"{store}/{name}/run={run}" for run in runs])
 
 
 def _snapshot(spark: SparkSession, store: str, run: str | None, users: DataFrame) -> DataFrame:
@@ -92,21 +77,19 @@ def _snapshot(spark: SparkSession, store: str, run: str | None, users: DataFrame
 def post_requests(requests: DataFrame, users: DataFrame, type_opers: DataFrame, store: str) -> DataFrame:
     """Post every request not yet posted into ``store`` and return all stored outcomes."""
     spark = requests.sparkSession
-    finished = _runs(_read_optional(spark, f"{store}/runs", _MARKER))
-    committed = _runs(_read_optional(spark, f"{store}/outcomes", schemas.OUTCOMES))
+    finished, committed = _runs(spark, store, "runs"), _runs(spark, store, "outcomes")
     for run in committed:
         if run not in finished:
             _finish_run(spark, store, run, _snapshot(spark, store, finished[-1] if finished else None, users))
             finished.append(run)
     opening = _snapshot(spark, store, finished[-1] if finished else None, users)
-    stored = _read_optional(spark, f"{store}/outcomes", schemas.OUTCOMES)
     pending = requests
-    if stored is not None:
+    if committed:
         # A request id keeps its dt, so only stored outcomes inside the batch's dt range can repeat it;
         # the range reaches the Parquet scan and bounds the anti join however long the history grows.
         span = requests.agg(F.min("dt").alias("lo"), F.max("dt").alias("hi")).first()
         if span["lo"] is not None:
-            seen = stored.filter(F.col("dt").between(ntz(span["lo"]), ntz(span["hi"]))).select("request_id")
+            seen = stored_outcomes(spark, store).filter(F.col("dt").between(ntz(span["lo"]), ntz(span["hi"]))).select("request_id")
             pending = requests.join(seen, "request_id", "left_anti")
     outcomes = posting.posting_outcomes(pending, opening, type_opers)
     run = _new_run_id()
@@ -116,17 +99,17 @@ def post_requests(requests: DataFrame, users: DataFrame, type_opers: DataFrame,
 
 
 def stored_outcomes(spark: SparkSession, store: str) -> DataFrame:
-    return spark.read.schema(_with_run(schemas.OUTCOMES)).parquet(f"{store}/outcomes").drop("run")
+    """The outcomes of all committed runs; what a stopped write left behind is not read."""
+    return _stored(spark, store, "outcomes", schemas.OUTCOMES, _runs(spark, store, "outcomes"))
 
 
 def stored_table(spark: SparkSession, store: str, name: str) -> DataFrame:
     """The journal, log or latest balances of a ledger store."""
-    if name == "balances":
-        finished = _runs(_read_optional(spark, f"{store}/runs", _MARKER))
-        return spark.read.schema(schemas.USERS).parquet(f"{store}/balances/run={finished[-1]}")
-    if name not in ("user_operations", "log_users"):
+    tables = {"balances": schemas.USERS, "user_operations": schemas.USER_OPERATIONS, "log_users": schemas.LOG_USERS}
+    if name not in tables:
         raise ValueError(f"unknown stored table {name!r}")
-    return spark.read.parquet(f"{store}/{name}").drop("run")
+    finished = _runs(spark, store, "runs")
+    return _stored(spark, store, name, tables[name], finished[-1:] if name == "balances" else finished)
 
 
 def ingest_requests(spark: SparkSession, path: str, out: str) -> DataFrame:
@@ -184,3 +167,8 @@ def run_audit_entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_posting_outcome_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return posting.posting_outcome_summary(_outcomes(spark, data_dir)[1])
+
+
+def run_posting_throughput_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    t, outcomes = _outcomes(spark, data_dir)
+    return posting.posting_throughput_by_hour(outcomes, t.requests)

@@ -5,7 +5,7 @@ tables registered as views under their own names, with the query's standard
 arguments. DuckDB divides decimals as doubles, so the divided net value is
 written with integer arithmetic: for an amount of A cents and a rate of R
 hundred-thousandths, the net in millionths is A * 10^9 / R rounded half away
-from zero.
+from zero. ``{decided_requests}`` stands for the posting decisions in ``parts``, on which several queries build.
 """
 
 from __future__ import annotations
@@ -23,4 +23,6 @@ def reference_sql_names() -> list[str]:
 
 def reference_sql(name: str) -> str:
     with open(os.path.join(_HERE, f"{name}.sql"), encoding="utf-8") as handle:
-        return handle.read()
+        text = handle.read()
+    with open(os.path.join(_HERE, "parts", "decided_requests.sql"), encoding="utf-8") as handle:
+        return text.replace("{decided_requests}", handle.read().rstrip())

@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions import money
 from ledgerline.functions.timecols import as_date, as_datetime, day_of, in_days, midnight, ntz
-from ledgerline.operators.aggregates import daily_aggregates_span
+from ledgerline.operators.activity import user_daily_activity
+from ledgerline.operators.aggregates import daily_aggregates_span, latest_sums
 from ledgerline.operators.quality import canonical_country_names
 from ledgerline.operators.valuation import add_values, value_operations
 from ledgerline.sources import Ledger
@@ -173,7 +174,9 @@ def user_report(ops: DataFrame, users: DataFrame, currencies: DataFrame, type_op
     """One user's base-currency turnover per operation type, labelled by the type's name."""
     mine = ops.filter((F.col("id_user") == F.lit(id_user))
                       & (F.col("dt") >= ntz(p_from)) & (F.col("dt") <= ntz(p_to)))
-    per_type = user_report_all(mine, users, currencies, type_opers, p_from, p_to)
+    # Ids are unique, so this side is one row.
+    owner = F.broadcast(users.filter(F.col("id_user") == F.lit(id_user)))
+    per_type = user_report_all(mine, owner, currencies, type_opers, p_from, p_to)
     return per_type.drop("id_user", "id_type_oper")
 
 
@@ -202,16 +205,10 @@ def commission_revenue(ops: DataFrame, users: DataFrame, currencies: DataFrame,
 
 def currency_turnover(ops: DataFrame, users: DataFrame) -> DataFrame:
     """Unconverted daily credits and debits per user currency."""
-    joined = ops.select("dt", "id_user", "direction", "amount_oper").join(
-        users.select("id_user", "id_currency"), "id_user")
-    zero = F.lit(0).cast("decimal(19,2)")
-    return (joined.withColumn("dt_date", day_of(F.col("dt")))
-            .groupBy("dt_date", "id_currency")
-            .agg(F.count(F.lit(1)).alias("operations"),
-                 F.sum(F.when(F.col("direction") == 1, F.col("amount_oper")).otherwise(zero))
-                 .cast("decimal(38,2)").alias("credited"),
-                 F.sum(F.when(F.col("direction") == -1, F.col("amount_oper")).otherwise(zero))
-                 .cast("decimal(38,2)").alias("debited")))
+    joined = user_daily_activity(ops).join(users.select("id_user", "id_currency"), "id_user")
+    return (joined.groupBy("dt_date", "id_currency")
+            .agg(F.sum("operations").alias("operations"), F.sum("credited").cast("decimal(38,2)").alias("credited"),
+                 F.sum("debited").cast("decimal(38,2)").alias("debited")))
 
 
 def large_operations(ops: DataFrame, users: DataFrame, currencies: DataFrame, type_opers: DataFrame,
@@ -295,15 +292,22 @@ def run_tiered_report(spark: SparkSession, data_dir: str, p_from=REPORT_RANGE[0]
 def run_tiered_report_merged(spark: SparkSession, data_dir: str, p_from=REPORT_RANGE[0],
                              p_to=REPORT_RANGE[1]) -> DataFrame:
     t = Ledger(spark, data_dir)
-    start, end = as_date(p_from), as_date(p_to)
-    middle_first = start + _dt.timedelta(days=1)
-    middle_last = end - _dt.timedelta(days=1)
+    middle_first = None if p_from is None else as_date(p_from) + _dt.timedelta(days=1)
+    middle_last = None if p_to is None else as_date(p_to) - _dt.timedelta(days=1)
     by_currency = daily_aggregates_span(t.user_operations, t.users, middle_first, middle_last,
                                         by_currency=True)
     return tiered_report_merged(t.user_operations, by_currency, t.users, t.countries_dim,
                                 t.currencies_dim, t.type_opers_dim, p_from, p_to)
 
 
+def run_tiered_report_stored_by_currency(spark: SparkSession, data_dir: str, p_from=REPORT_RANGE[0],
+                                         p_to=REPORT_RANGE[1]) -> DataFrame:
+    """The merged report over the stored sums: of the journal, only the first and the last day are read."""
+    t = Ledger(spark, data_dir)
+    return tiered_report_merged(t.user_operations, latest_sums(t.operations_aggregates_by_currency), t.users,
+                                t.countries_dim, t.currencies_dim, t.type_opers_dim, p_from, p_to)
+
+
 def run_user_report(spark: SparkSession, data_dir: str, p_from=REPORT_RANGE[0], p_to=REPORT_RANGE[1],
                     id_user: int = 1) -> DataFrame:
     t = Ledger(spark, data_dir)

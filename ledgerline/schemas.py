@@ -46,6 +46,10 @@ OPERATIONS_AGGREGATES = _schema(("id_aggr_oper", T.LongType()), ("id_country", T
                                 ("dt_date", T.DateType()), ("id_type_oper", T.IntegerType()),
                                 ("amount_aggregate", SUM_MONEY))
 
+OPERATIONS_AGGREGATES_BY_CURRENCY = _schema(
+    ("id_aggr_cur", T.LongType()), ("id_country", T.IntegerType()), ("dt_date", T.DateType()),
+    ("id_type_oper", T.IntegerType()), ("id_currency", T.IntegerType()), ("amount_aggregate", SUM_MONEY))
+
 # The stored aggregates keyed by their natural key; the surrogate id is dropped.
 AGGREGATES = _schema(("id_country", T.IntegerType()), ("dt_date", T.DateType()),
                      ("id_type_oper", T.IntegerType()), ("amount_aggregate", SUM_MONEY))
@@ -72,4 +76,5 @@ TABLES: dict[str, T.StructType] = {
     "user_operations": USER_OPERATIONS,
     "log_users": LOG_USERS,
     "operations_aggregates": OPERATIONS_AGGREGATES,
+    "operations_aggregates_by_currency": OPERATIONS_AGGREGATES_BY_CURRENCY,
 }

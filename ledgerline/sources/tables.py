@@ -16,10 +16,11 @@ from pyspark.sql import types as T
 
 from ledgerline import schemas
 from ledgerline.functions.joins import provably_small
+from ledgerline.sources.files import version_of
 
-
-_PROVEN_SMALL: dict[tuple[str, str, int], dict[str, bool]] = {}
-_CHECKED: set[tuple[str, str]] = set()
+# What was proven of tables, by application, path and version of the files, so a replaced table is looked at again.
+_PROVEN_SMALL: dict[tuple, dict[str, bool]] = {}
+_CHECKED: set[tuple] = set()
 
 # Values a row takes when its table was stored without the column: a new user's balance and an operation
 # type's commission percent both start at 0.00.
@@ -87,9 +88,9 @@ class Ledger:
         self.strict = strict
 
     def table(self, name: str) -> DataFrame:
-        """One table read with its declared schema; the stored schema is checked once per application."""
+        """One table read with its declared schema; the stored schema is checked once per version of its files."""
         path = table_path(self.data_dir, name)
-        key = (self.spark.sparkContext.applicationId, path)
+        key = (self.spark.sparkContext.applicationId, path, version_of(self.spark, path))
         strict = self.strict and key not in _CHECKED
         df = read_table(self.spark, path, schemas.TABLES[name], strict, COLUMN_DEFAULTS.get(name))
         if strict:
@@ -129,14 +130,16 @@ class Ledger:
         return self.table("operations_aggregates")
 
     @cached_property
-    def _small_dimensions(self) -> dict[str, bool]:
-        """Which dimensions are provably small; proven once per table folder and application.
+    def operations_aggregates_by_currency(self) -> DataFrame:
+        return self.table("operations_aggregates_by_currency")
 
-        The proof only decides between a broadcast and a shuffle join, never the
-        result, so reusing it within one application is safe.
-        """
+    @cached_property
+    def _small_dimensions(self) -> dict[str, bool]:
+        """Which dimensions are provably small; proven once per version of their files."""
         names = ["countries", "currencies", "type_opers"]
-        key = (self.spark.sparkContext.applicationId, self.data_dir.rstrip("/"), self.DIMENSION_ROWS)
+        paths = [table_path(self.data_dir, name) for name in names]
+        key = (self.spark.sparkContext.applicationId, self.DIMENSION_ROWS,
+               *[(path, version_of(self.spark, path)) for path in paths])
         if key not in _PROVEN_SMALL:
             _PROVEN_SMALL[key] = dict(zip(names, provably_small([getattr(self, n) for n in names],
                                                                 self.DIMENSION_ROWS)))

@@ -9,7 +9,7 @@ from collections import Counter
 from decimal import Decimal
 
 LEDGER_TABLES = ["countries", "currencies", "type_opers", "users", "requests", "user_operations",
-                 "log_users", "operations_aggregates"]
+                 "log_users", "operations_aggregates", "operations_aggregates_by_currency"]
 
 
 def _norm(value):

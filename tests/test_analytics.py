@@ -10,7 +10,7 @@ from decimal import Decimal as D
 from pyspark.sql import functions as F
 
 from ledgerline import schemas
-from ledgerline.operators import activity, intake, models, sketches
+from ledgerline.operators import activity, audit_log, intake, models, quality, sketches
 from ledgerline.sources import Ledger
 
 
@@ -110,3 +110,26 @@ def test_segments_cover_every_user(spark, sf0001):
     segments = models.user_segments(t.user_operations, t.users, t.log_users, k=3)
     assert segments.count() == t.users.count()
     assert segments.select("segment").distinct().count() == 3
+
+
+def test_country_names_that_differ_in_spelling_collide(spark):
+    countries = spark.createDataFrame([(1, "Peru"), (2, " PERU"), (3, "Per\u00fa"), (4, "Chile"), (5, None), (6, None)],
+                                      schemas.COUNTRIES)
+    (row,) = quality.country_name_collisions(countries).collect()
+    assert row["ids"] == [1, 2, 3] and set(row["names"]) == {"Peru", " PERU", "Per\u00fa"}
+
+
+def test_denials_are_answered_within_exactly_one_span(spark):
+    """Made-up log rows around the edges of the 24 hours and of the buckets that they are cut into."""
+    def row(at, user, action, state, amount):
+        return dt.datetime.fromisoformat(at), user, action, f'{{"exec_state":"{state}","amount_oper":{amount}}}'
+
+    log = spark.createDataFrame([
+        row("2024-01-01 10:00:00", 1, 2, "denied", 50), row("2024-01-02 10:00:00", 1, 1, "executed", 5),
+        row("2024-01-01 10:00:00", 2, 2, "denied", 50), row("2024-01-02 10:00:01", 2, 1, "executed", 5),
+        row("2024-01-01 10:00:00", 3, 2, "denied", 50), row("2024-01-01 10:00:00", 3, 2, "executed", 60),
+        row("2024-01-01 10:00:00", 4, 2, "denied", 50), row("2024-01-01 23:59:59", 4, 2, "executed", 50),
+        row("2024-01-01 10:00:00", 5, 2, "denied", 50), row("2024-01-02 01:00:00", 5, 2, "executed", 49),
+        row("2024-01-01 10:00:00", 5, 2, "denied", 50)], schemas.LOG_USERS)
+    (found,) = audit_log.denial_recovery(log).collect()
+    assert (found["denials"], found["topped_up"], found["recovered"]) == (5, 1, 1)

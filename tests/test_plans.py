@@ -7,6 +7,9 @@ import io
 
 import pytest
 
+from ledgerline.operators import audit_log
+from ledgerline.plans import log_jobs
+from ledgerline.sources import Ledger
 from tests.runners import runner
 
 PYTHON_STAGES = ("MapInArrow", "ArrowEvalPython", "FlatMapGroupsInPandas", "BatchEvalPython")
@@ -37,9 +40,33 @@ def test_dimensions_are_broadcast_and_columns_pruned(spark, sf0001, name):
     assert scan and all("direction" not in line for line in scan)
 
 
-def test_partition_read_prunes_days(spark, sf0001):
-    plan = _plan(runner("read_partition")(spark, sf0001))
+def test_partition_read_prunes_days(spark, sf0001, tmp_path):
+    table = log_jobs.migrate_log(Ledger(spark, sf0001).log_users, str(tmp_path / "log"))
+    plan = _plan(audit_log.read_partition(table, "p20260314"))
     assert "PartitionFilters: [" in plan and "2026-03-14" in plan
+    # The flat log isn't copied first, and only the day is read of it.
+    plan = _plan(runner("read_partition")(spark, sf0001))
+    assert "GreaterThanOrEqual(dt,2026-03-14T00:00" in plan and "LessThan(dt,2026-03-15T00:00" in plan
+
+
+@pytest.mark.parametrize("name", ["balance_history", "dormant_users", "trial_balance"])
+def test_journal_meets_users_only_in_aggregates(spark, sf0001, name):
+    """With users too large to broadcast, no join by user alone has raw journal rows on a side."""
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(runner(name)(spark, sf0001))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    joins = [part for part in plan.split("\n\n") if "SortMergeJoin" in part and "Left keys" in part]
+    by_user = [j for j in joins if "Left keys [1]" in j]
+    assert by_user and not any("id_operation" in j for j in by_user)
+    tree = plan.split("\n\n")[0]
+    assert "HashAggregate" in tree
+
+
+def test_busy_users_are_split_in_joins(spark):
+    assert spark.conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "true"
 
 
 def test_only_posting_runs_python(spark, sf0001):

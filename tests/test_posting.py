@@ -227,3 +227,16 @@ def test_tables_stored_without_a_defaulted_column(spark, tmp_path):
     assert users.columns == schemas.USERS.fieldNames()
     spark.createDataFrame([(1, None, 1, 1)], schemas.USERS).write.parquet(f"{folder}/explicit/users.parquet")
     assert Ledger(spark, f"{folder}/explicit").users.first()["user_balance"] is None
+
+
+def test_a_run_stopped_while_its_outcomes_were_written_is_ignored(spark):
+    _, _, types, users = dimensions(spark)
+    store = tempfile.mkdtemp(prefix="ledger-store-")
+    # Part of a run's files without the mark of a finished write, as a stop in the middle of the commit leaves it.
+    part = os.path.join(store, "outcomes", "run=00000000000000000000-partial")
+    outcomes = posting.posting_outcomes(requests_frame(spark, request_rows()[:3]), users, types)
+    outcomes.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(part)
+    assert not os.path.exists(os.path.join(part, "_SUCCESS"))
+    posted = posting_jobs.post_requests(requests_frame(spark), users, types, store)
+    assert sorted(posted.collect()) == sorted(posting.posting_outcomes(requests_frame(spark), users, types).collect())
+    assert posting_jobs.stored_table(spark, store, "user_operations").count() == 4

@@ -6,11 +6,14 @@ import datetime as dt
 from collections import Counter
 from decimal import Decimal as D
 
+import pytest
+
 from ledgerline import schemas
 from ledgerline.operators import aggregates as agg
 from ledgerline.operators.valuation import value_operations
 from ledgerline.plans import aggregation_jobs, reports
 from tests.fixtures import dimensions, journal_frame
+from tests.runners import runner
 
 RANGE = ("2024-01-01 12:00:00", "2024-01-03 12:00:00")
 
@@ -189,3 +192,10 @@ def test_merged_report_reads_a_stored_per_currency_table(spark, tmp_path):
         agg.daily_aggregates_span(ops, users, "2024-01-01", "2024-01-03", by_currency=True).collect())
     got = reports.tiered_report_merged(ops, stored, users, countries, currencies, types, *RANGE).collect()
     assert _table(got) == _expect(COUNTRY)
+
+
+@pytest.mark.parametrize("name", ["country_report", "tiered_report", "tiered_report_merged", "user_report",
+                                  "user_report_all", "top_users_by_turnover", "tiered_report_stored_by_currency"])
+@pytest.mark.parametrize("bounds", [(None, "2026-03-20 12:00:00"), ("2026-03-05 12:00:00", None)])
+def test_a_null_bound_gives_no_rows(spark, sf0001, name, bounds):
+    assert runner(name)(spark, sf0001, *bounds).count() == 0
