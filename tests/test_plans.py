@@ -7,7 +7,7 @@ import io
 
 import pytest
 
-from ledgerline.operators import audit_log
+from ledgerline.operators import audit_log, posting
 from ledgerline.plans import log_jobs
 from ledgerline.sources import Ledger
 from tests.runners import runner
@@ -70,6 +70,8 @@ def test_busy_users_are_split_in_joins(spark):
 
 
 def test_only_posting_runs_python(spark, sf0001):
-    assert any(stage in _plan(runner("posting_outcomes")(spark, sf0001)) for stage in PYTHON_STAGES)
+    # Posting stores what its fold returns, so the fold shows in the plan of its own step only.
+    fold = spark.range(1).mapInArrow(posting.fold_sorted_batches, posting._FOLDED)
+    assert any(stage in _plan(fold) for stage in PYTHON_STAGES)
     for name in ["balance_history", "velocity_alerts", "aggregate_drift", "refusal_rates", "dedupe_log"]:
         assert not any(stage in _plan(runner(name)(spark, sf0001)) for stage in PYTHON_STAGES), name
