@@ -1,7 +1,8 @@
 """Mix sources to target weights: exact block quotas, split among output shards by a random tree.
 
 Each source's documents are laid in a random order on a tape measured in words, which repeats when a target
-exceeds the source. The mix takes the tape up to the target, cut into blocks. All blocks go down a binary tree:
+exceeds the source. The mix takes the tape up to the target, passing over documents too long for the words still
+missing, and is cut into blocks. All blocks go down a binary tree:
 at each node a random half goes left and the rest right, so every output shard gets the same number of blocks and
 its share of each source follows the multivariate hypergeometric distribution. Each shard is then shuffled on its own.
 """
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ledgerline.functions.joins import provably_small
-from ledgerline.llm.ordering import hash_bucket, running_total
+from ledgerline.llm.ordering import BUCKETS, hash_bucket, running_total
 from ledgerline.session import checkpointed
 
 WORDS = r"[^\x20\x09-\x0D]+"
@@ -89,23 +90,48 @@ def mix_sources(docs: DataFrame, shards: int = 16, seed: int = 17, max_repeats:
     # Whole turns of the tape, and once more every document that ends before the target.
     turns = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     again = (F.col("_at") + F.col("size") <= F.col("target") - turns * F.col("source_size")) & (F.col("size") > 0)
-    taken = checkpointed(laid.join(facts, "_source")
-                         .withColumn("times", F.when(F.col("size") > 0, turns + again.cast("int")).otherwise(0).cast("int")))
-    for _ in range(2):
-        taken = _fill_gap(taken, max_repeats)
-    return _place(checkpointed(taken), targets, shards, seed, max_repeats)
-
-
-def _fill_gap(taken: DataFrame, max_repeats: int) -> DataFrame:
-    """Per source, take once more the one document that brings the words taken closest to the target."""
-    gaps = (taken.groupBy("_source").agg((F.first("target") - F.sum(F.col("times") * F.col("size"))).alias("_gap")))
-    free = taken.where((F.col("times") < max_repeats) & (F.col("size") > 0)).join(F.broadcast(gaps), "_source")
-    miss = F.abs(F.col("_gap") - F.col("size"))
-    best = (free.where(miss < F.abs("_gap")).groupBy("_source")
+    times = F.when(F.col("size") > 0, turns + again.cast("int")).otherwise(0).cast("int")
+    spots = F.when(times > 0, F.transform(F.sequence(F.lit(0), times - 1), lambda turn: F.col("_at") + turn * F.col("source_size")))
+    taken = checkpointed(laid.join(facts, "_source").withColumn("spots", F.coalesce(spots, F.array().cast("array<long>"))))
+    return _place(checkpointed(_take_closest(_take_fitting(taken, max_repeats), max_repeats)), targets, shards, seed, max_repeats)
+
+
+def _with_taken(taken: DataFrame) -> DataFrame:
+    """Add ``_taken``, the words that the mix has of the row's source; ``spots`` lists where each copy starts among them."""
+    words = taken.groupBy("_source").agg(F.sum(F.col("size") * F.size("spots")).alias("_taken"))
+    return taken.join(F.broadcast(words), "_source")
+
+
+def _take_fitting(taken: DataFrame, max_repeats: int) -> DataFrame:
+    """Go on along each source's tape with the documents that fit below the target, until none fits.
+
+    Documents taken less often come first. Each pass ends at a document longer than what is still missing then, so the next
+    one leaves it out.
+    """
+    while True:
+        free = _with_taken(taken).withColumn("_fits", (F.size("spots") < max_repeats) & (F.col("size") > 0)
+                                             & (F.col("_taken") + F.col("size") <= F.col("target")))
+        if free.where("_fits").isEmpty():
+            return taken
+        laid = running_total(free, ["_source"], F.size("spots") * BUCKETS + hash_bucket("_draw"), ["_draw", "doc_id"],
+                             F.when(F.col("_fits"), F.col("size")).otherwise(0), "_more")
+        spot = F.col("_taken") + F.col("_more")
+        more = F.when(F.col("_fits") & (spot + F.col("size") <= F.col("target")), F.array(spot))
+        taken = checkpointed(laid.withColumn("spots", F.coalesce(F.concat("spots", more), "spots"))
+                             .drop("_taken", "_fits", "_more"))
+
+
+def _take_closest(taken: DataFrame, max_repeats: int) -> DataFrame:
+    """Per source, take once more the one document that brings the words taken closest to the target, if any does."""
+    counted = _with_taken(taken)
+    gap = F.col("target") - F.col("_taken")
+    miss = F.abs(gap - F.col("size"))
+    best = (counted.where((F.size("spots") < max_repeats) & (F.col("size") > 0) & (miss < F.abs(gap))).groupBy("_source")
             .agg(F.min(F.struct(miss.alias("miss"), "_draw", "_at")).alias("_best")))
     chosen = (F.col("_draw") == F.col("_best._draw")) & (F.col("_at") == F.col("_best._at")) & (F.col("size") > 0)
-    return (taken.join(F.broadcast(best), "_source", "left")
-            .withColumn("times", F.col("times") + F.coalesce(chosen, F.lit(False)).cast("int")).drop("_best"))
+    more = F.when(chosen, F.array("_taken"))
+    return (counted.join(F.broadcast(best), "_source", "left")
+            .withColumn("spots", F.coalesce(F.concat("spots", more), "spots")).drop("_best", "_taken"))
 
 
 def _place(taken: DataFrame, targets: DataFrame, shards: int, seed: int, max_repeats: int) -> DataFrame:
@@ -119,12 +145,12 @@ def _place(taken: DataFrame, targets: DataFrame, shards: int, seed: int, max_rep
         dealt = F.broadcast(dealt)
     placed, draws = taken, []
     for turn in range(max_repeats):
-        at = F.floor((F.col("_at") + turn * F.col("source_size")) / width).cast("int")
-        block = F.when(F.col("times") > turn, F.least(at, blocks - 1))
+        at = F.floor(F.get("spots", F.lit(turn)) / width).cast("int")
+        block = F.when(F.size("spots") > turn, F.least(at, blocks - 1))
         placed = (placed.withColumn("_block", block)
                   .join(dealt.select("_source", F.col("block").alias("_block"), F.col("shard").alias(f"_shard{turn}")),
                         ["_source", "_block"], "left").drop("_block"))
-        draws.append(F.when(F.col("times") > turn, F.struct(
+        draws.append(F.when(F.size("spots") > turn, F.struct(
             F.col(f"_shard{turn}").alias("shard"), F.xxhash64("_draw", "_at", F.lit(turn), F.lit(seed)).alias("place"))))
     return placed.select("doc_id", "text_key", "source", "size", "source_size", "target",
                          F.filter(F.array(*draws), lambda d: d.isNotNull()).alias("draws"))
