@@ -1,50 +1,76 @@
 """Sharding that keeps linked documents together: label propagation under capacity quotas.
 
-Documents that share a link key (here: equal texts) are neighbours. They start in shards drawn by hash. In each
-round a group's members ask to move to the shard where most of their neighbours are; joins with the shards' free
-room decide who may, so shards stay near their capacity. Members of a group that started in one shard move as
-one, so a group costs at most one row per shard however many documents it holds, and a group too large for one
-shard splits. A last step evens out the row counts exactly, moving unlinked documents first.
+Documents that share a link key (here: equal texts) are neighbours. They start in shards drawn by hash. A group's members
+vote for the shard where most of them are, among the shards that have room for the whole group, and move there
+together as far as the room goes; the others vote again until no group can move. Large groups are few at any input
+size and are placed first, one by one; only a group that no shard can hold is divided, among as few shards as
+possible. Unlinked documents fill the rest, so that row counts come out even.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from ledgerline.llm.ordering import BUCKETS, running_total
+from ledgerline.llm.ordering import BUCKETS, hash_bucket, running_total
 from ledgerline.session import checkpointed
 
 PARTS = 16
+LARGE = 1 / 16  # of a shard
 
 
-def propagate_labels(cells: DataFrame, capacity: float, rounds: int) -> DataFrame:
-    """Move the cells of linked groups between shards; returns ``cells`` with their last ``shard``.
+def divide(size: int, votes: dict[int, int], free: list[int]) -> list[dict[str, int]]:
+    """Place one group of ``size`` documents, taking its room from ``free``.
 
-    ``cells`` has one row per ``link`` and starting shard ``start``, with ``n`` documents and the present ``shard``. At
-    most about ``capacity`` linked documents end up in one shard.
+    Returns its parts as ``first`` document and ``shard``: one part where any shard can hold the group.
     """
-    for turn in range(rounds):
-        votes = cells.groupBy("link", "shard").agg(F.sum("n").alias("votes"))
-        # Ties go to a shard drawn per group, or small groups would all crowd into the same ones.
-        best = votes.groupBy("link").agg(
-            F.max_by("shard", F.struct("votes", F.xxhash64("link", "shard"))).alias("wanted"))
-        asked = cells.join(best, "link")
-        moving = F.col("shard") != F.col("wanted")
-        # One row per shard: the share of the documents asking to enter it that it has room for.
-        held = cells.groupBy(F.col("shard").alias("wanted")).agg(F.sum("n").alias("held"))
-        quotas = (asked.where(moving).groupBy("wanted").agg(F.sum("n").alias("coming")).join(held, "wanted", "left")
-                  .select("wanted", ((F.lit(capacity) - F.col("held")) / F.col("coming")).alias("granted")))
-        draw = F.pmod(F.xxhash64("link", "start", F.lit(turn)), F.lit(1 << 20)) / (1 << 20)
-        moved = moving & (draw < F.coalesce("granted", F.lit(0)))
-        cells = checkpointed(asked.join(F.broadcast(quotas), "wanted", "left")
-                             .select("link", "start", "n",
-                                     F.when(moved, F.col("wanted")).otherwise(F.col("shard")).alias("shard")))
-    return cells
-
-
-def shard_documents(docs: DataFrame, shards: int = 16, rounds: int = 3) -> DataFrame:
+    able = [shard for shard, room in enumerate(free) if room >= size]
+    if able:
+        order = [max(able, key=lambda shard: (votes.get(shard, 0), free[shard]))]
+    else:
+        order = sorted(range(len(free)), key=lambda shard: (-free[shard], -votes.get(shard, 0)))
+    parts, first = [], 0
+    for shard in order:
+        if first < size and free[shard]:
+            parts.append({"first": first, "shard": shard})
+            first += (n := min(size - first, free[shard]))
+            free[shard] -= n
+    return parts
+
+
+def propagate_labels(groups: DataFrame, free: list[int]) -> tuple[DataFrame, DataFrame]:
+    """Move whole groups to the shards they vote for, as long as any can move.
+
+    ``groups`` has one row per ``link`` with ``n`` documents and their ``votes`` by shard; ``free`` holds the room of each
+    shard and is lowered. Returns the groups placed (``link``, ``label``) and those for which no shard has room, which are
+    fewer than there are shards.
+    """
+    placed, turn = groups.select("link", F.lit(None).cast("int").alias("label")).limit(0), 0
+    while True:
+        room = F.array(*map(F.lit, free))
+        # Ties go to a shard drawn anew each time, or small groups would all crowd into the same ones.
+        best = F.array_max(F.transform(room, lambda r, shard: F.when(r >= F.col("n"), F.struct(
+            F.coalesce(F.try_element_at("votes", shard), F.lit(0)).alias("votes"),
+            F.xxhash64("link", shard, F.lit(turn)).alias("draw"), shard.alias("shard")))))
+        asked = checkpointed(groups.withColumn("_wanted", best["shard"]))
+        ranked = running_total(asked, ["_wanted"], hash_bucket("link", F.lit(turn)), ["link"], F.col("n"), "_before")
+        enters = F.col("_before") + F.col("n") <= F.get(room, F.col("_wanted"))
+        ranked = checkpointed(ranked.withColumn("label", F.when(enters, F.col("_wanted"))))
+        entered = {r["label"]: r["n"] for r in ranked.groupBy("label").agg(F.sum("n").alias("n")).collect()}
+        placed = placed.unionByName(ranked.where("label IS NOT NULL").select("link", "label"))
+        groups = ranked.where("label IS NULL").select("link", "n", "votes")
+        waiting = entered.pop(None, 0)
+        for shard, n in entered.items():
+            free[shard] -= n
+        if not waiting or not entered:
+            return placed, groups
+        turn += 1
+
+
+def shard_documents(docs: DataFrame, shards: int = 16) -> DataFrame:
     """Put every row of ``docs`` (``doc_id``, ``text``) into one of ``shards`` shards of equal row counts.
 
     Returns ``doc_id``, ``size`` (UTF-8 bytes of the text plus 1; NULL has none), ``text_crc32``, ``shard`` and
@@ -58,15 +84,26 @@ def shard_documents(docs: DataFrame, shards: int = 16, rounds: int = 3) -> DataF
         F.unhex(F.sha2(text.cast("binary"), 256)).alias("link"),
         F.pmod(F.xxhash64("doc_id", text), F.lit(shards)).cast("int").alias("start")))
     total = rows.count()
-    cells = rows.groupBy("link", "start").agg(F.count("*").alias("n"))
-    linked = cells.groupBy("link").agg(F.sum("n").alias("_n")).where("_n > 1").select("link")
-    cells = checkpointed(cells.join(linked, "link").withColumn("shard", F.col("start")))
+    groups = checkpointed(
+        rows.groupBy("link", "start").agg(F.count("*").alias("n")).groupBy("link")
+        .agg(F.sum("n").alias("n"), F.map_from_entries(F.collect_list(F.struct("start", "n"))).alias("votes")).where("n > 1"))
     # Unlinked documents yield their place to linked ones, so these may fill a shard.
-    cells = propagate_labels(cells, total / shards, rounds)
-    labels = cells.select("link", "start", F.col("shard").alias("_label"))
-    placed = checkpointed(rows.join(labels, ["link", "start"], "left")
-                          .withColumn("_alone", F.col("_label").isNull().cast("int"))
-                          .withColumn("_label", F.coalesce("_label", "start")))
+    free = [total // shards + (shard < total % shards) for shard in range(shards)]
+    large = F.col("n") > LARGE * total / shards
+    single = [(g, divide(g["n"], g["votes"], free))
+              for g in sorted(groups.where(large).collect(), key=lambda g: (-g["n"], g["link"]))]
+    labels, left = propagate_labels(groups.where(~large), free)
+    single += [(g, divide(g["n"], g["votes"], free)) for g in sorted(left.collect(), key=lambda g: (-g["n"], g["link"]))]
+    listed = json.dumps([{"link": g["link"].hex(), "parts": parts} for g, parts in single])
+    parts = (docs.sparkSession.range(1)
+             .select(F.inline(F.from_json(F.lit(listed), "array<struct<link:string,parts:array<struct<first:long,shard:int>>>>")))
+             .select(F.unhex("link").alias("link"), F.col("parts").alias("_parts")))
+    ranked = running_total(rows.join(F.broadcast(parts), "link"), ["link"], hash_bucket("doc_id"), ["doc_id"], F.lit(1), "_rank")
+    part = F.element_at(F.filter("_parts", lambda p: p["first"] <= F.col("_rank")), -1)
+    others = rows.join(F.broadcast(parts), "link", "left_anti").join(labels, "link", "left")
+    placed = checkpointed(ranked.withColumn("label", part["shard"]).drop("_parts", "_rank").unionByName(others)
+                          .withColumn("_alone", F.col("label").isNull().cast("int"))
+                          .withColumn("_label", F.coalesce("label", "start")).drop("label"))
     return _even_out(placed, total, shards)
 
 
