@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.spans import SPANS, Span, count_of, joined, overlaps, span_column
+from ledgerline.llm.spans import SPANS, Span, count_of, joined, span_column
 from ledgerline.session import ship_package
 
 KINDS = ("assign", "access", "hex", "random")
@@ -71,13 +71,18 @@ def base_spans(text: str) -> list[Span]:
 
 
 def random_spans(text: str, known: list[Span]) -> list[Span]:
-    """Random-looking stretches outside the ``known`` spans and the allow-list."""
-    spans = []
-    for m in CANDIDATE.finditer(text):
-        threshold = next(t for letters, t in CLASSES if letters.fullmatch(m[0]))
-        if threshold is None or overlaps(*m.span(), known) or ALLOWED.fullmatch(m[0]):
-            continue
-        spans += [("random", m.start() + a, m.start() + b) for a, b in random_stretches(m[0], threshold)]
+    """Random-looking stretches outside the ``known`` spans and the allow-list.
+
+    What a known span leaves of a longer string is judged on its own, so a secret joined to a known one is found too.
+    """
+    spans, begin = [], 0
+    for start, end in [*sorted((s, e) for _, s, e in known), (len(text), len(text))]:
+        for m in CANDIDATE.finditer(text[begin:start]):
+            threshold = next(t for letters, t in CLASSES if letters.fullmatch(m[0]))
+            if threshold is not None and not ALLOWED.fullmatch(m[0]):
+                at = begin + m.start()
+                spans += [("random", at + a, at + b) for a, b in random_stretches(m[0], threshold)]
+        begin = max(begin, end)
     return spans
 
 

@@ -15,10 +15,6 @@ def span_column(rows: list[list[Span]]) -> pa.Array:
     return pa.array([[{"kind": k, "start": s, "end": e} for k, s, e in spans] for spans in rows], _ARROW)
 
 
-def overlaps(start: int, end: int, spans: list[Span]) -> bool:
-    return any(start < e and s < end for _, s, e in spans)
-
-
 def joined(spans: str) -> Column:
     """An array of spans as text: ``kind:start:end``, joined by commas."""
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
