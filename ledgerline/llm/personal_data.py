@@ -1,11 +1,11 @@
 """Find personal data in texts: known formats, and what a skip-chain conditional random field infers from them.
 
-E-mail addresses, IP addresses, payment cards and phone numbers are found by format and checksum. In each document that
-holds any, a random field then labels all words: a word's shape, its neighbours' labels, and skip edges between distant
-equal or similar words (a phone number written again without its prefix, say) share potentials, and loopy message passing
-carries a label from a certain mention to the others. The potentials are trained piecewise: each is the smoothed
-log share of its labels over the format matches of all documents. Documents without a match have no label to
-spread and are left alone.
+E-mail addresses, IP addresses, payment cards and phone numbers are found by format and checksum. In every document a
+random field then labels the words: a word's shape, its neighbours' labels, and skip edges between distant mentions of one
+thing (a phone number written again without its prefix, or the name of an address on its own) share potentials, and
+loopy message passing carries labels between the mentions. The potentials of shapes and neighbours are trained
+piecewise: each is the smoothed log share of its labels over the documents with format matches. A mention without a format of
+its own that repeats a match has no known label, so it isn't counted there.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,8 @@ DIGIT = re.compile(r"[0-9]")
 WORD = re.compile(r"[^\s]+")
 EDGE_SIGNS = ".,;:!?\"'()[]{}<>*#$%&|"
 SURE = 0.95
+AGREE = 0.99  # how often two mentions of one thing have one label for that reason
+NAME = "name"
 ROUNDS = 8
 
 
@@ -69,6 +72,7 @@ def base_spans(text: str) -> list[Span]:
     return spans
 
 
+@lru_cache(1 << 16)
 def shape(word: str) -> str:
     """The kinds of characters in a word, up to six runs: letters a, digits 9, other signs as they are or as ?."""
     runs = ""
@@ -81,33 +85,48 @@ def shape(word: str) -> str:
     return runs
 
 
-def _mention(word: str) -> str | None:
-    """What makes two words mentions of one thing: the last seven digits, or a name of an address in lower case."""
+@lru_cache(1 << 16)
+def _mention(word: str) -> tuple[str | None, str]:
+    """What may make two words mentions of one thing: the last seven digits, if any, and a name in lower case."""
     digits = "".join(DIGIT.findall(word))
-    if len(digits) >= 7:
-        return digits[-7:]
-    name = word.split("@")[0].lower()
-    return name if len(name) >= 4 and not name.isalpha() else None
+    return (digits[-7:] if len(digits) >= 7 else None), word.split("@")[0].lower()
+
+
+def _repeats(text: str) -> bool:
+    """Whether a text without addresses has two mentions of one thing."""
+    seen = set()
+    for word in text.split():
+        if not word.isalpha() and len(word := word.strip(EDGE_SIGNS)) >= 4:
+            digits, name = _mention(word)
+            key = digits or (name if len(name) >= 4 and not name.isalpha() else None)
+            if key in seen:
+                return True
+            if key:
+                seen.add(key)
+    return False
 
 
 def word_graph(text: str, spans: list[Span]) -> tuple[list[tuple[int, int]], list[str], np.ndarray, np.ndarray]:
     """Words of a text as (start, end), their shapes, their labels by format (0: none) and the skip edges.
 
-    Each mention is linked with the one before it, so the edges grow with the text, not with the square of repeats.
+    Each mention is linked with the one before it, so the edges grow with the text, not with the square of repeats. Purely
+    alphabetic words are mentions only where they are the name of an address in the text. Such names have the shape NAME.
     """
+    names = {text[start:text.index("@", start)].strip(EDGE_SIGNS).lower() for kind, start, _ in spans if kind == "email"}
     places, shapes, pairs, last = [], [], [], {}
     for m in WORD.finditer(text):
         word = m[0].strip(EDGE_SIGNS)
         if not word:
             continue
         start = m.start() + m[0].index(word)
-        key = _mention(word)
+        digits, name = _mention(word)
+        key = digits or (name if len(name) >= 4 and (name in names or not name.isalpha()) else None)
         if key is not None:
             if key in last:
                 pairs.append((last[key], len(places)))
             last[key] = len(places)
         places.append((start, start + len(word)))
-        shapes.append(shape(word))
+        shapes.append("#" + shape(word) if digits else NAME if key in names and "@" not in word else shape(word))
     labels = np.zeros(len(places), np.int64)
     starts, ends = np.array(places, np.int64).reshape(-1, 2).T
     for kind, start, end in spans:
@@ -115,8 +134,16 @@ def word_graph(text: str, spans: list[Span]) -> tuple[list[tuple[int, int]], lis
     return places, shapes, labels, np.array(pairs, np.int64).reshape(-1, 2)
 
 
+def _mentions(n: int, pairs: np.ndarray) -> np.ndarray:
+    """For each of ``n`` words the first mention of the same thing; pairs come in order of their second word."""
+    first = np.arange(n)
+    for a, b in pairs.tolist():
+        first[b] = first[a]
+    return first
+
+
 def train_field(docs: DataFrame) -> dict[str, np.ndarray]:
-    """Log potentials by shape ("s" and the shape) and for neighbours ("chain") and skip edges ("skip").
+    """Log potentials by shape ("s" and the shape), for neighbours ("chain") and skip edges ("skip"), and of any word ("all").
 
     Counts labels over all documents with a format match. There are at most a few thousand shapes, so the collected table
     is small at any input size.
@@ -130,23 +157,27 @@ def train_field(docs: DataFrame) -> dict[str, np.ndarray]:
                 text = text.as_py() or ""
                 if spans := base_spans(text):
                     _, shapes, labels, pairs = word_graph(text, spans)
-                    seen.update(zip(map("s".__add__, shapes), [0] * len(shapes), labels.tolist()))
-                    seen.update(("chain", a, b) for a, b in zip(labels[:-1].tolist(), labels[1:].tolist()))
-                    seen.update(("skip", *sorted(labels[p].tolist())) for p in pairs)
+                    first = _mentions(len(labels), pairs)
+                    known = (labels > 0) | ~np.isin(first, first[labels > 0])
+                    seen.update(("s" + s, 0, b) for s, b, k in zip(shapes, labels.tolist(), known.tolist()) if k)
+                    both = known[:-1] & known[1:]
+                    seen.update(("chain", a, b) for a, b in zip(labels[:-1][both].tolist(), labels[1:][both].tolist()))
         if seen:
             yield pa.RecordBatch.from_pylist([{"part": p, "a": a, "b": b, "n": n} for (p, a, b), n in seen.items()])
 
     counts = docs.select("text").mapInArrow(count, "part string, a long, b long, n long")
-    tables: dict[str, np.ndarray] = {}
     k = len(KINDS) + 1
+    tables: dict[str, np.ndarray] = {"chain": np.zeros((k, k))}
     for part, a, b, n in counts.groupBy("part", "a", "b").agg(F.sum("n")).collect():
-        tables.setdefault(part, np.full((k, k) if part in ("chain", "skip") else (1, k), 0.5))[a, b] += n
-    if "skip" in tables:
-        tables["skip"] = tables["skip"] + tables["skip"].T
-    labels = sum((t[0] for p, t in tables.items() if p[0] == "s" and p != "skip"), np.full(k, 0.5))
+        tables.setdefault(part, np.zeros((1, k)))[a, b] += n
+    chain = tables.pop("chain")
+    labels = sum((t[0] for t in tables.values()), np.full(k, 0.5))
     share = labels / labels.sum()
+    chance = np.outer(share, share)
+    field = {part: np.log((t + share) / (t.sum() + 1)) for part, t in tables.items()}
     # Pairs are scored against chance, so that frequent labels don't count twice.
-    return {p: np.log(t / t.sum() / (np.outer(share, share) if len(t) > 1 else 1)) for p, t in tables.items()}
+    return field | {"all": np.log(share[None]), "chain": np.log((chain + chance) / (chain.sum() + 1) / chance),
+                    "skip": np.log(AGREE * np.diag(1 / share) + 1 - AGREE)}
 
 
 def pass_messages(nodes: np.ndarray, edges: np.ndarray, potentials: np.ndarray, rounds: int = ROUNDS) -> np.ndarray:
@@ -176,20 +207,25 @@ def pass_messages(nodes: np.ndarray, edges: np.ndarray, potentials: np.ndarray,
 
 def infer_spans(text: str, known: list[Span], field: dict[str, np.ndarray]) -> list[Span]:
     """Words outside the ``known`` spans that the field labels as personal data almost surely, as ``linked_<kind>``."""
+    if not known and not _repeats(text):
+        return []
     places, shapes, labels, pairs = word_graph(text, known)
     if not len(pairs):
         return []
     # Words without a skip edge can't be reached by a distant mention; those near linked words decide the rest.
     near = np.unique(np.clip(pairs.ravel()[:, None] + np.arange(-3, 4), 0, len(places) - 1))
-    plain = np.log(np.full((1, len(KINDS) + 1), 1 / (len(KINDS) + 1)))
-    nodes = np.concatenate([field.get("s" + shapes[i], plain) for i in near])
+    nodes = np.concatenate([field.get("s" + shapes[i], field["all"]) for i in near])
+    # The shapes and neighbours of all mentions of one thing are one piece of evidence, not one each.
+    first = _mentions(len(places), pairs)
+    weight = 1 / np.bincount(first)[first[near]]
+    nodes = field["all"] + (nodes - field["all"]) * weight[:, None]
     sure = labels[near] > 0
     nodes[sure] = -20
     nodes[sure, labels[near][sure]] = 0
     chain = np.flatnonzero(np.diff(near) == 1)
     edges = np.concatenate([np.stack([chain, chain + 1], 1), np.searchsorted(near, pairs)])
-    skip = field.get("skip", np.zeros((len(KINDS) + 1,) * 2))
-    potentials = np.concatenate([np.repeat(field["chain"][None], len(chain), 0), np.repeat(skip[None], len(pairs), 0)])
+    potentials = np.concatenate([field["chain"] * np.minimum(weight[chain], weight[chain + 1])[:, None, None],
+                                 np.repeat(field["skip"][None], len(pairs), 0)])
     chances = pass_messages(nodes, edges, potentials)
     best = chances.argmax(1)
     picked = np.flatnonzero((best > 0) & (chances.max(1) >= SURE) & ~sure)
@@ -211,7 +247,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
                 text = text.as_py() or ""
                 known = base_spans(text)
                 base.append(known)
-                both.append(known + sorted(infer_spans(text, known, field)) if known else known)
+                both.append(known + sorted(infer_spans(text, known, field)))
             yield pa.RecordBatch.from_arrays([batch.column(0), span_column(base), span_column(both)],
                                              names=["doc_id", "base", "spans"])
 
