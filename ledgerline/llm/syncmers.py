@@ -2,8 +2,8 @@
 
 A run of four words is a closed syncmer when the smallest hash among its words lies at its first or last word.
 Whether a run is chosen depends on nothing outside it, so an edit changes only the anchors it touches, and equal
-passages give equal anchors wherever they stand. A fingerprint holds all anchors with their places. Text that hardly
-has white space is taken by characters.
+passages give equal anchors wherever they stand. A fingerprint holds all anchors with their places. Stretches without
+white space are taken by characters.
 """
 
 from __future__ import annotations
@@ -17,15 +17,22 @@ from pyspark.sql.window import Window
 from ledgerline.functions.joins import provably_small
 
 SPACE = r"[\x20\x09-\x0D]+"
-LONGEST_MEAN_WORD = 40
+LONGEST_WORD = 40
 ROWS_PER_RANGE = 2000
 
 
 def with_word_hashes(df: DataFrame, text: str, name: str) -> DataFrame:
-    """Add ``name``: the hashes of the words of column ``text`` in order."""
-    hashed = df.withColumn(name, F.transform(F.split(text, SPACE), lambda w: F.hash(w)))
-    unspaced = F.char_length(text) > LONGEST_MEAN_WORD * F.size(name)
-    return hashed.withColumn(name, F.when(unspaced, F.transform(F.split(text, ""), lambda c: F.hash(c))).otherwise(F.col(name)))
+    """Add ``name``: the hashes of the words of column ``text`` in order, those of overlong words character by character.
+
+    This is decided word by word, so an edit doesn't change how the rest of a text is taken.
+    """
+    def overlong(w: Column) -> Column:
+        return F.char_length(w) > LONGEST_WORD
+
+    words = df.withColumn(name, F.split(text, SPACE))
+    parts = F.flatten(F.transform(name, lambda w: F.when(overlong(w), F.split(w, "")).otherwise(F.array(w))))
+    split = words.withColumn(name, F.when(F.exists(name, overlong), parts).otherwise(F.col(name)))
+    return split.withColumn(name, F.transform(name, lambda w: F.hash(w)))
 
 
 def _anchor(h: Column, first: Column, i: Column) -> Column:
