@@ -29,87 +29,98 @@ from ledgerline.llm.shingles import mix, text_chunks, word_hashes
 from ledgerline.llm.words import BLANKS, split_words
 from ledgerline.session import checkpointed, ship_package
 
-SHARD_BYTES = 24 << 20
+SHARD_BYTES = 48 << 20
+COUNTED_BYTES = 16 << 20  # exact counting needs more memory for a word than mining, and no whole shards
 SLOT_BITS = 27
-_BITMAP_BITS = 32768  # what one row of bitmap_construct_agg holds
+_PIECE_BITS = 32768  # what one row of Spark's bitmap functions holds
 _PIECE_ENDS = np.zeros(256, bool)
 _PIECE_ENDS[[*b".,;:!?", 10, 11, 12, 13]] = True
 _GAPS = BLANKS | _PIECE_ENDS
+_SPACED = np.where(_GAPS, 32, np.arange(256)).astype(np.uint8)
 _COUNTED = "lang string, phrase string, size int, slot long, n long"
 
 
-class _Words:
-    """The words of one language in one shard as codes, with their hashes and where they follow on without a border."""
-
-    def __init__(self, lang: str, chunks: list[tuple[pa.Array, np.ndarray]], slot_bits: int):
-        self.lang, self.slot_bits = lang, slot_bits
-        encoded = pa.chunked_array([words for words, _ in chunks]).combine_chunks().dictionary_encode()
-        self.codes = encoded.indices.to_numpy().astype(np.int64)
-        self.names = encoded.dictionary
-        data = np.frombuffer(pc.binary_join_element_wise(self.names, "", " ").buffers()[2], np.uint8)
-        self.hashes = word_hashes(data, np.array([len(data)]))[0] ^ np.uint64(crc32(lang.encode()))
-        self.follows = np.concatenate([follows for _, follows in chunks])
-
-    def slots(self, at: np.ndarray, size: int) -> np.ndarray:
-        """The bit of each phrase of ``size`` words that starts at one of ``at``."""
-        total = np.full(len(at), np.uint64(size))
-        for k in range(size):
-            total = mix(total ^ self.hashes[self.codes[at + k]]) + np.uint64(k)
-        return (total >> np.uint64(64 - self.slot_bits)).astype(np.int64)
-
-    def runs(self, size: int, usable: np.ndarray) -> np.ndarray:
-        """Where ``size`` usable words stand in a row within a piece."""
-        last = len(self.codes) - size + 1
-        if last <= 0:
-            return np.zeros(0, np.int64)
-        parts = [usable[k:k + last] for k in range(size)] + [self.follows[k:k + last] for k in range(1, size)]
-        return np.flatnonzero(reduce(np.logical_and, parts))
-
-    def count(self, at: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Of the phrases at ``at``: a place and the number of each distinct one, and which one each place holds."""
-        key = self.codes[at]
-        for k in range(1, size):
-            if k > 1:
-                key = np.unique(key, return_inverse=True)[1]
-            key = key * len(self.names) + self.codes[at + k]
-        _, first, which, counts = np.unique(key, return_index=True, return_inverse=True, return_counts=True)
-        return at[first], counts, which
-
-    def phrases(self, at: np.ndarray, size: int) -> pa.Array:
-        words = [self.names.take(pa.array(self.codes[at + k])) for k in range(size)]
-        return pc.binary_join_element_wise(*words, " ") if size > 1 else words[0]
-
-
-def _shards(batches: Iterator[pa.RecordBatch], shard_bytes: int, slot_bits: int) -> Iterator[list[_Words]]:
-    """A task's texts in shards of about ``shard_bytes``, by language."""
+def _shards(batches: Iterator[pa.RecordBatch], shard_bytes: int, named: bool) -> Iterator[dict[str, tuple]]:
+    """A task's texts in shards of about ``shard_bytes``.
+
+    Per language: the hash of every word, whether it follows the word before it without a border and, if ``named``, the words.
+    """
     shard, size = defaultdict(list), 0
+
+    def joined() -> dict[str, tuple]:
+        return {lang: (np.concatenate([c[0] for c in chunks]), np.concatenate([c[1] for c in chunks]),
+                       pa.chunked_array([c[2] for c in chunks]) if named else None) for lang, chunks in shard.items()}
+
     for batch in batches:
         langs = batch.column(0)
         for lang in langs.unique().to_pylist():
             for data, ends in text_chunks(batch.column(1).filter(pc.equal(langs, lang))):
-                words, starts = split_words(data, ends, _GAPS, lower=True)
-                if len(words):
+                hashes = word_hashes(_SPACED[data], ends)[0] ^ np.uint64(crc32(lang.encode()))
+                if len(hashes):
+                    words, starts = split_words(data, ends, _GAPS, lower=True)
                     piece = np.cumsum(_PIECE_ENDS[data])[starts] + np.searchsorted(ends, starts, "right")
-                    shard[lang].append((words, np.concatenate([[False], piece[1:] == piece[:-1]])))
+                    shard[lang].append((hashes, np.concatenate([[False], piece[1:] == piece[:-1]]), words if named else None))
                 size += len(data)
                 if size >= shard_bytes:
-                    yield [_Words(*item, slot_bits) for item in shard.items()]
-                    shard, size = defaultdict(list), 0
-    yield [_Words(*item, slot_bits) for item in shard.items()]
+                    whole = joined()
+                    shard.clear()
+                    size = 0
+                    yield whole
+    yield joined()
+
+
+def _slots(hashes: np.ndarray, slot_bits: int) -> np.ndarray:
+    return (hashes >> np.uint64(64 - slot_bits)).astype(np.int64)
+
+
+def _phrase_hashes(words: np.ndarray, size: int) -> np.ndarray:
+    """The hash of the ``size`` words from each place on."""
+    total = np.full(max(0, len(words) - size + 1), np.uint64(size))
+    for k in range(size):
+        total = mix(total ^ words[k:k + len(total)])
+        total += np.uint64(k)
+    return total
+
+
+def _phrase_places(usable: np.ndarray, follows: np.ndarray, size: int) -> np.ndarray:
+    """Whether ``size`` usable words stand in a row within a piece, for each place."""
+    last = max(0, len(usable) - size + 1)
+    return reduce(np.logical_and, [usable[k:k + last] for k in range(size)] + [follows[k:k + last] for k in range(1, size)])
+
+
+def _distinct(words: pa.ChunkedArray, at: np.ndarray, size: int) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The different phrases at the places ``at``, the first place of each, and their numbers."""
+    encoded = words.combine_chunks().dictionary_encode()
+    codes, names = encoded.indices.to_numpy().astype(np.int64), encoded.dictionary
+    key = codes[at]
+    for k in range(1, size):
+        if k > 1:
+            key = np.unique(key, return_inverse=True)[1]
+        key = key * len(names) + codes[at + k]
+    _, first, counts = np.unique(key, return_index=True, return_counts=True)
+    first = at[first]
+    parts = [names.take(pa.array(codes[first + k])) for k in range(size)]
+    return pc.binary_join_element_wise(*parts, " ") if size > 1 else parts[0], first, counts
 
 
 def _in_bitmap(bitmap: np.ndarray, slots: np.ndarray) -> np.ndarray:
     return (bitmap[slots >> 3] >> (slots & 7).astype(np.uint8)) & 1 > 0
 
 
-def _bitmap(slots: DataFrame, slot_bits: int):
-    """The set of ``slot`` as a broadcast bitmap of 2 ** slot_bits bits, gathered in pieces of 4 KB."""
-    pieces = (slots.groupBy(F.expr(f"slot div {_BITMAP_BITS}").alias("piece"))
-              .agg(F.bitmap_construct_agg(F.col("slot") % _BITMAP_BITS).alias("bits")))
-    bitmap = np.zeros(max(_BITMAP_BITS, 1 << slot_bits) // 8, np.uint8)
-    for piece, bits in pieces.collect():
-        bitmap[piece * _BITMAP_BITS // 8:(piece + 1) * _BITMAP_BITS // 8] = np.frombuffer(bits, np.uint8)
-    return slots.sparkSession.sparkContext.broadcast(bitmap)
+def _set_bits(bitmap: np.ndarray, slots: np.ndarray) -> None:
+    """Set the bits of rising ``slots``."""
+    if len(slots):
+        places = slots >> 3
+        first = np.flatnonzero(np.diff(places, prepend=-1))
+        bitmap[places[first]] |= np.bitwise_or.reduceat((1 << (slots & 7)).astype(np.uint8), first)
+
+
+def _broadcast_bitmap(pieces: DataFrame, slot_bits: int):
+    """Pieces of a bitmap of 2 ** slot_bits bits united and sent to all tasks."""
+    bitmap = np.zeros(max(_PIECE_BITS, 1 << slot_bits) // 8, np.uint8)
+    for piece, bits in pieces.groupBy("piece").agg(F.bitmap_or_agg("bits")).collect():
+        bitmap[piece * _PIECE_BITS // 8:(piece + 1) * _PIECE_BITS // 8] = np.frombuffer(bits, np.uint8)
+    return pieces.sparkSession.sparkContext.broadcast(bitmap)
 
 
 def _counted(lang: str, phrases: pa.Array, size: int, slots: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
@@ -130,49 +141,56 @@ def frequent_phrases(docs: DataFrame, support: int, longest: int = 4, shard_byte
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), "text")
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in _shards(batches, shard_bytes, slot_bits):
-            for words in shard:
-                at, counts, _ = words.count(np.arange(len(words.codes)), 1)
-                yield _counted(words.lang, words.phrases(at, 1), 1, words.slots(at, 1), counts)
+        for shard in _shards(batches, COUNTED_BYTES, named=True):
+            for lang, (hashes, _, words) in shard.items():
+                names, first, counts = _distinct(words, np.arange(len(hashes)), 1)
+                yield _counted(lang, names, 1, _slots(_phrase_hashes(hashes, 1)[first], slot_bits), counts)
 
     every = checkpointed(texts.mapInArrow(count_words, _COUNTED).groupBy("lang", "phrase", "size")
                          .agg(F.max("slot").alias("slot"), F.sum("n").alias("f")))
     per_lang = checkpointed(every.groupBy("lang").agg(F.sum("f").alias("n")))
     total = per_lang.agg(F.sum("n")).first()[0] or 1
     frequent_words = every.where(F.col("f") >= support)
-    usable_words = _bitmap(frequent_words, slot_bits)
+    pieces = (frequent_words.groupBy(F.expr(f"slot div {_PIECE_BITS}").alias("piece"))
+              .agg(F.bitmap_construct_agg(F.col("slot") % _PIECE_BITS).alias("bits")))
+    known_words = _broadcast_bitmap(pieces, slot_bits)
+
+    def usable(hashes: np.ndarray) -> np.ndarray:
+        return _in_bitmap(known_words.value, _slots(_phrase_hashes(hashes, 1), slot_bits))
 
     def mine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in _shards(batches, shard_bytes, slot_bits):
-            local = ceil(support * sum(len(words.codes) for words in shard) / total)
-            for words in shard:
-                usable = _in_bitmap(usable_words.value, words.slots(np.arange(len(words.codes)), 1))
-                shorter = usable
+        found = np.zeros(max(_PIECE_BITS, 1 << slot_bits) // 8, np.uint8)
+        for shard in _shards(batches, shard_bytes, named=False):
+            local = ceil(support * sum(len(hashes) for hashes, _, _ in shard.values()) / total)
+            for hashes, follows, _ in shard.values():
+                known = usable(hashes)
                 for size in range(2, longest + 1):
-                    at = words.runs(size, usable)
-                    # A phrase is no more frequent than the two phrases one word shorter in it.
-                    at = at[shorter[at] & shorter[at + 1]]
-                    first, counts, which = words.count(at, size)
-                    shorter = np.zeros(len(words.codes) + 1, bool)
-                    shorter[at[counts[which] >= local]] = True
-                    yield pa.RecordBatch.from_arrays([pa.array(np.unique(words.slots(first[counts >= local], size)))], names=["slot"])
+                    # Phrases of equal hash count together, which can only add candidates.
+                    phrases = _phrase_hashes(hashes, size)[_phrase_places(known, follows, size)]
+                    phrases.sort()
+                    first = np.flatnonzero(np.concatenate([[True], phrases[1:] != phrases[:-1]])[:len(phrases)])
+                    frequent = np.diff(first, append=len(phrases)) >= local
+                    _set_bits(found, _slots(phrases[first[frequent]], slot_bits))
+        rows = found.reshape(-1, _PIECE_BITS // 8)
+        for piece in np.flatnonzero(rows.any(axis=1)):
+            yield pa.RecordBatch.from_arrays([pa.array([piece], pa.int64()), pa.array([rows[piece].tobytes()])], names=["piece", "bits"])
 
     # Few tasks with whole shards: many small ones would lower the local support for nothing.
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = ceil(size / shard_bytes) + 1
-    candidates = _bitmap(texts.coalesce(parts).mapInArrow(mine, "slot long"), slot_bits)
+    shards = texts.coalesce(ceil(size / shard_bytes) + 1)
+    candidates = _broadcast_bitmap(shards.mapInArrow(mine, "piece long, bits binary"), slot_bits)
 
     def count_candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in _shards(batches, shard_bytes, slot_bits):
-            for words in shard:
-                usable = _in_bitmap(usable_words.value, words.slots(np.arange(len(words.codes)), 1))
+        for shard in _shards(batches, COUNTED_BYTES, named=True):
+            for lang, (hashes, follows, words) in shard.items():
+                known = usable(hashes)
                 for size in range(2, longest + 1):
-                    at = words.runs(size, usable)
-                    at = at[_in_bitmap(candidates.value, words.slots(at, size))]
-                    first, counts, _ = words.count(at, size)
-                    yield _counted(words.lang, words.phrases(first, size), size, words.slots(first, size), counts)
+                    slots = _slots(_phrase_hashes(hashes, size), slot_bits)
+                    at = np.flatnonzero(_phrase_places(known, follows, size) & _in_bitmap(candidates.value, slots))
+                    names, first, counts = _distinct(words, at, size)
+                    yield _counted(lang, names, size, slots[first], counts)
 
-    longer = (texts.coalesce(parts).mapInArrow(count_candidates, _COUNTED).groupBy("lang", "phrase", "size")
+    longer = (texts.mapInArrow(count_candidates, _COUNTED).groupBy("lang", "phrase", "size")
               .agg(F.sum("n").alias("f")).where(F.col("f") >= support))
     return checkpointed(frequent_words.drop("slot").unionByName(longer)), per_lang
 
