@@ -29,8 +29,9 @@ from ledgerline.llm.shingles import mix, text_chunks, word_hashes
 from ledgerline.llm.words import BLANKS, split_words
 from ledgerline.session import checkpointed, ship_package
 
-SHARD_BYTES = 48 << 20
-COUNTED_BYTES = 16 << 20  # exact counting needs more memory for a word than mining, and no whole shards
+SHARD_BYTES = 64 << 20
+COUNTED_BYTES = 8 << 20  # exact counting needs more memory for a word than mining, and no whole shards
+BATCH_ROWS = 1 << 16
 SLOT_BITS = 27
 _PIECE_BITS = 32768  # what one row of Spark's bitmap functions holds
 _PIECE_ENDS = np.zeros(256, bool)
@@ -49,7 +50,7 @@ def _shards(batches: Iterator[pa.RecordBatch], shard_bytes: int, named: bool) ->
 
     def joined() -> dict[str, tuple]:
         return {lang: (np.concatenate([c[0] for c in chunks]), np.concatenate([c[1] for c in chunks]),
-                       pa.chunked_array([c[2] for c in chunks]) if named else None) for lang, chunks in shard.items()}
+                       pa.chunked_array([c[2] for c in chunks]).combine_chunks().dictionary_encode() if named else None) for lang, chunks in shard.items()}
 
     for batch in batches:
         langs = batch.column(0)
@@ -88,11 +89,10 @@ def _phrase_places(usable: np.ndarray, follows: np.ndarray, size: int) -> np.nda
     return reduce(np.logical_and, [usable[k:k + last] for k in range(size)] + [follows[k:k + last] for k in range(1, size)])
 
 
-def _distinct(words: pa.ChunkedArray, at: np.ndarray, size: int) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+def _distinct(words: pa.DictionaryArray, at: np.ndarray, size: int) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The different phrases at the places ``at``, the first place of each, and their numbers."""
-    encoded = words.combine_chunks().dictionary_encode()
-    codes, names = encoded.indices.to_numpy().astype(np.int64), encoded.dictionary
-    key = codes[at]
+    codes, names = words.indices.to_numpy(), words.dictionary
+    key = codes[at].astype(np.int64)
     for k in range(1, size):
         if k > 1:
             key = np.unique(key, return_inverse=True)[1]
@@ -123,11 +123,12 @@ def _broadcast_bitmap(pieces: DataFrame, slot_bits: int):
     return pieces.sparkSession.sparkContext.broadcast(bitmap)
 
 
-def _counted(lang: str, phrases: pa.Array, size: int, slots: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-    n = len(phrases)
-    return pa.RecordBatch.from_arrays(
-        [pa.array([lang] * n, pa.string()), phrases.cast(pa.string()), pa.array(np.full(n, size, np.int32)), pa.array(slots),
-         pa.array(counts.astype(np.int64))], names=["lang", "phrase", "size", "slot", "n"])
+def _counted(lang: str, phrases: pa.Array, size: int, slots: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+    for at in range(0, len(phrases), BATCH_ROWS):
+        part = phrases.slice(at, BATCH_ROWS).cast(pa.string())
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([lang] * len(part), pa.string()), part, pa.array(np.full(len(part), size, np.int32)),
+             pa.array(slots[at:at + BATCH_ROWS]), pa.array(counts[at:at + BATCH_ROWS])], names=["lang", "phrase", "size", "slot", "n"])
 
 
 def frequent_phrases(docs: DataFrame, support: int, longest: int = 4, shard_bytes: int = SHARD_BYTES,
@@ -144,7 +145,7 @@ def frequent_phrases(docs: DataFrame, support: int, longest: int = 4, shard_byte
         for shard in _shards(batches, COUNTED_BYTES, named=True):
             for lang, (hashes, _, words) in shard.items():
                 names, first, counts = _distinct(words, np.arange(len(hashes)), 1)
-                yield _counted(lang, names, 1, _slots(_phrase_hashes(hashes, 1)[first], slot_bits), counts)
+                yield from _counted(lang, names, 1, _slots(_phrase_hashes(hashes, 1)[first], slot_bits), counts)
 
     every = checkpointed(texts.mapInArrow(count_words, _COUNTED).groupBy("lang", "phrase", "size")
                          .agg(F.max("slot").alias("slot"), F.sum("n").alias("f")))
@@ -175,9 +176,10 @@ def frequent_phrases(docs: DataFrame, support: int, longest: int = 4, shard_byte
         for piece in np.flatnonzero(rows.any(axis=1)):
             yield pa.RecordBatch.from_arrays([pa.array([piece], pa.int64()), pa.array([rows[piece].tobytes()])], names=["piece", "bits"])
 
-    # Few tasks with whole shards: many small ones would lower the local support for nothing.
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shards = texts.coalesce(ceil(size / shard_bytes) + 1)
+    # As many partitions in a task as make a shard: smaller ones would lower the local support for nothing.
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
+    partitions = texts.rdd.getNumPartitions()
+    shards = texts.coalesce(ceil(partitions / max(1, shard_bytes * partitions // size)))
     candidates = _broadcast_bitmap(shards.mapInArrow(mine, "piece long, bits binary"), slot_bits)
 
     def count_candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -188,7 +190,7 @@ def frequent_phrases(docs: DataFrame, support: int, longest: int = 4, shard_byte
                     slots = _slots(_phrase_hashes(hashes, size), slot_bits)
                     at = np.flatnonzero(_phrase_places(known, follows, size) & _in_bitmap(candidates.value, slots))
                     names, first, counts = _distinct(words, at, size)
-                    yield _counted(lang, names, size, slots[first], counts)
+                    yield from _counted(lang, names, size, slots[first], counts)
 
     longer = (texts.mapInArrow(count_candidates, _COUNTED).groupBy("lang", "phrase", "size")
               .agg(F.sum("n").alias("f")).where(F.col("f") >= support))
