@@ -9,19 +9,16 @@ a busy day is split over several tasks and every task writes files for few days.
 from __future__ import annotations
 
 import datetime as _dt
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ledgerline import schemas
 from ledgerline.functions.timecols import as_date, day_of, in_days, ntz
 from ledgerline.operators import audit_log as A
 from ledgerline.session import checkpointed, fresh_path
-from ledgerline.sources import Ledger, read_table, table_path
-
-_FILE_FIELDS = [f for f in schemas.PARTITIONED_LOG.fields if f.name != "dt_date"]
+from ledgerline.sources import Ledger, published, read_table, table_path
+from ledgerline.sources.files import drop_partitions, made_here
 
 
 def read_partitioned_log(spark: SparkSession, path: str) -> DataFrame:
@@ -36,7 +33,7 @@ def _write_days(rows: DataFrame, path: str, mode: str, observation: Observation
 
 
 class MigrationCheckFailed(RuntimeError):
-    """The migrated table does not hold one row per distinct key of the source."""
+    """The migrated table does not hold one row for every key of the source."""
 
 
 def migrate_log(log: DataFrame, table: str, view: str | None = None) -> DataFrame:
@@ -46,12 +43,13 @@ def migrate_log(log: DataFrame, table: str, view: str | None = None) -> DataFram
     the source, or the job fails before any reader is switched. The number of
     keys is observed on the deduplicating aggregate while it is written, so the
     check costs a count of the new table, not a second pass over the source. The source is
-    never modified. With ``view`` the named temporary view is pointed at the
-    new table.
+    never modified. ``table`` must be a new folder, so no table in use is touched. With ``view`` the
+    named temporary view is pointed at the new table; ``cut_over_log`` switches all sessions.
     """
     spark = log.sparkSession
     keys = Observation("distinct_keys")
-    _write_days(A.with_day(A.dedupe_log(log)), table, "overwrite", keys)
+    _write_days(A.with_day(A.dedupe_log(log)), table, "errorifexists", keys)
+    made_here(spark, table)
     migrated = read_partitioned_log(spark, table)
     expected = keys.get["rows"]
     written = migrated.count()
@@ -109,24 +107,65 @@ def ingest_log(spark: SparkSession, path: str, table: str, quarantine: str) -> D
     return spark.read.schema(good.schema).parquet(table).select(*A.PARSED_COLUMNS)
 
 
+def cut_over_log(spark: SparkSession, folder: str, table: str) -> None:
+    """Make the migrated ``table`` the folder's ``log_users`` for all sessions; the old log stays readable as ``log_users_old``.
+
+    Rows written to the log since the first copy are carried over before the switch. If a key of the log is missing from the
+    table after that, the job fails and both names stay as they were.
+    """
+    before = published.latest(spark, folder)
+    log = Ledger(spark, folder).log_users
+    catch_up_log(log, table)
+    migrated = read_partitioned_log(spark, table)
+    missing = log.select(*A.LOG_KEY).join(migrated.select(*A.LOG_KEY), A.LOG_KEY, "left_anti")
+    if not missing.isEmpty():
+        raise MigrationCheckFailed(f"{table} lacks keys of the log")
+    old = before.tables.get("log_users", {"paths": [table_path(folder, "log_users")]})
+    published.publish(spark, folder, before, {"log_users": {"paths": [table], "by_day": True}, "log_users_old": old})
+
+
+def log_rows_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per day of the old log and of the log that replaced it, as any session reads them."""
+    old = published.read_entry(spark, published.latest(spark, folder).tables["log_users_old"], schemas.LOG_USERS)
+    counts = [log.groupBy(day_of(F.col("dt")).alias("dt_date")).agg(F.count(F.lit(1)).alias(name))
+              for log, name in ((old, "old_rows"), (Ledger(spark, folder).log_users, "new_rows"))]
+    return (counts[0].join(counts[1], "dt_date", "left")
+            .select("dt_date", "old_rows", F.coalesce("new_rows", F.lit(0)).alias("new_rows")))
+
+
+def _cutoff(as_of, keep_days: int) -> _dt.date:
+    return as_date(as_of) - _dt.timedelta(days=keep_days)
+
+
 def rotate_log(table: str, spark: SparkSession, as_of, keep_days: int = 7) -> list[_dt.date]:
-    """Empty every day partition before as_of - keep_days; return the days removed.
+    """Delete every day partition before as_of - keep_days; return the days removed.
 
-    Only days that still hold rows are rewritten, so a repeated run with the
-    same as_of changes nothing, and kept partitions are never touched. The list
+    Whole folders go and no other file is touched, so a repeated run with the same as_of changes nothing. Only tables that
+    this application has created are deleted from; ``expire_log`` ends the days of a log that other sessions read. The list
     of days, not the rows, is what reaches the driver.
     """
-    cutoff = as_date(as_of) - _dt.timedelta(days=keep_days)
-    migrated = read_partitioned_log(spark, table)
-    doomed = sorted(r["dt_date"] for r in
-                    migrated.filter(F.col("dt_date") < F.lit(cutoff)).select("dt_date").distinct().collect())
-    empty = spark.createDataFrame([], T.StructType(_FILE_FIELDS)).coalesce(1)
-    with ThreadPoolExecutor(max_workers=8) as pool:
-        list(pool.map(lambda day: empty.write.mode("overwrite").parquet(f"{table}/dt_date={day.isoformat()}"),
-                      doomed))
+    days = (read_partitioned_log(spark, table).where(F.col("dt_date") < F.lit(_cutoff(as_of, keep_days)))
+            .select("dt_date").distinct().collect())
+    doomed = sorted(r["dt_date"] for r in days)
+    drop_partitions(spark, table, [f"dt_date={day.isoformat()}" for day in doomed])
     return doomed
 
 
+def expire_log(spark: SparkSession, folder: str, as_of, keep_days: int = 7) -> None:
+    """End the days before as_of - keep_days of the folder's migrated log for all sessions, in one step.
+
+    Readers skip the expired partitions from then on; a storage rule may delete their folders at any later time. An earlier
+    as_of than before brings no day back.
+    """
+    before = published.latest(spark, folder)
+    entry = before.tables.get("log_users", {})
+    if not entry.get("by_day"):
+        raise ValueError(f"{folder}: the log is not partitioned by day")
+    first = max(_cutoff(as_of, keep_days).isoformat(), entry.get("from_day", ""))
+    if first != entry.get("from_day"):
+        published.publish(spark, folder, before, {"log_users": entry | {"from_day": first}})
+
+
 def _migrated(spark: SparkSession, data_dir: str, name: str) -> tuple[str, DataFrame]:
     table = fresh_path(spark, name)
     return table, migrate_log(Ledger(spark, data_dir).log_users, table)
@@ -189,6 +228,17 @@ def run_catch_up_log(spark: SparkSession, data_dir: str, cutoff="2026-03-20 00:0
     return catch_up_log(log, table)
 
 
+def run_log_cutover(spark: SparkSession, data_dir: str, cutoff="2026-03-20 00:00:00") -> DataFrame:
+    """Cut over to a copy that was begun before the rows from ``cutoff`` on were written, then count both logs per day."""
+    folder = fresh_path(spark, "log_cutover")
+    path = table_path(data_dir, "log_users")
+    published.adopt(spark, folder, {"log_users": path})
+    table = f"{folder}/log_users_by_day"
+    migrate_log(first_copy(path, spark, cutoff), table)
+    cut_over_log(spark, folder, table)
+    return log_rows_by_day(spark, folder)
+
+
 def run_log_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.log_key_collisions(Ledger(spark, data_dir).log_users)
 

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from ledgerline import schemas
 from ledgerline.functions.joins import provably_small
 from ledgerline.sources.files import version_of
+from ledgerline.sources.published import latest, read_entry
 
 # What was proven of tables, by application, path and version of the files, so a replaced table is looked at again.
 _PROVEN_SMALL: dict[tuple, dict[str, bool]] = {}
@@ -78,6 +79,8 @@ class Ledger:
     The three small dimensions (countries, currencies, type_opers) are offered
     as ``*_dim`` too: broadcast when a bounded count proves them small, plain
     otherwise, so a join on them never ships an unbounded table to every task.
+
+    Where the folder has a published record of its tables, that says which files they consist of.
     """
 
     DIMENSION_ROWS = 100_000
@@ -87,9 +90,19 @@ class Ledger:
         self.data_dir = data_dir
         self.strict = strict
 
+    @cached_property
+    def _published(self) -> dict[str, dict]:
+        return latest(self.spark, self.data_dir.rstrip("/")).tables
+
+    def _path(self, name: str) -> str:
+        return self._published[name]["paths"][0] if name in self._published else table_path(self.data_dir, name)
+
     def table(self, name: str) -> DataFrame:
         """One table read with its declared schema; the stored schema is checked once per version of its files."""
-        path = table_path(self.data_dir, name)
+        entry = self._published.get(name)
+        if entry and (len(entry.get("paths", [])) != 1 or entry.get("by_day")):
+            return read_entry(self.spark, entry, schemas.TABLES[name])
+        path = self._path(name)
         key = (self.spark.sparkContext.applicationId, path, version_of(self.spark, path))
         strict = self.strict and key not in _CHECKED
         df = read_table(self.spark, path, schemas.TABLES[name], strict, COLUMN_DEFAULTS.get(name))
@@ -137,7 +150,7 @@ class Ledger:
     def _small_dimensions(self) -> dict[str, bool]:
         """Which dimensions are provably small; proven once per version of their files."""
         names = ["countries", "currencies", "type_opers"]
-        paths = [table_path(self.data_dir, name) for name in names]
+        paths = [self._path(name) for name in names]
         key = (self.spark.sparkContext.applicationId, self.DIMENSION_ROWS,
                *[(path, version_of(self.spark, path)) for path in paths])
         if key not in _PROVEN_SMALL:

@@ -6,11 +6,12 @@ import datetime as dt
 from decimal import Decimal as D
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from ledgerline import schemas
 from ledgerline.operators import audit_log as A
 from ledgerline.plans import log_jobs
-from ledgerline.sources import SchemaMismatch
+from ledgerline.sources import Ledger, SchemaMismatch, published
 from tests.fixtures import log_frame
 
 
@@ -36,6 +37,7 @@ def test_dedupe_and_partitions(spark, tmp_path):
     assert log_jobs.rotate_log(table, spark, "2024-01-09") == [dt.date(2024, 1, 1)]
     assert log_jobs.read_partitioned_log(spark, table).count() == 2
     assert log_jobs.rotate_log(table, spark, "2024-01-09") == []
+    assert not (tmp_path / "log" / "dt_date=2024-01-01").exists()
     assert sorted((tmp_path / "log" / "dt_date=2024-01-02").iterdir()) == kept_files
 
 
@@ -43,12 +45,59 @@ def test_migration_is_repeatable_and_handles_empty_logs(spark, tmp_path):
     log = log_frame(spark)
     table = str(tmp_path / "log")
     first = sorted(log_jobs.migrate_log(log, table).collect())
-    assert sorted(log_jobs.migrate_log(log, table).collect()) == first
+    assert sorted(log_jobs.migrate_log(log, str(tmp_path / "again")).collect()) == first
+    with pytest.raises(AnalysisException):
+        log_jobs.migrate_log(log.limit(1), table)
+    assert sorted(log_jobs.read_partitioned_log(spark, table).collect()) == first
     empty = log_jobs.migrate_log(log.limit(0), str(tmp_path / "empty"))
     assert empty.count() == 0
     assert A.partition_calendar(log.limit(0)).count() == 0
 
 
+def test_only_tables_of_this_application_lose_folders(spark, tmp_path):
+    table = str(tmp_path / "log")
+    A.with_day(log_frame(spark)).write.partitionBy("dt_date").parquet(table)
+    with pytest.raises(PermissionError):
+        log_jobs.rotate_log(table, spark, "2024-01-09")
+    assert log_jobs.read_partitioned_log(spark, table).count() == 5
+
+
+def _ledger_folder(spark, tmp_path):
+    log_frame(spark).write.parquet(str(tmp_path / "log_users.parquet"))
+    return str(tmp_path), str(tmp_path / "by_day")
+
+
+def test_cut_over_reaches_every_session(spark, tmp_path):
+    folder, table = _ledger_folder(spark, tmp_path)
+    log_jobs.migrate_log(log_frame(spark).limit(1), table)
+    log_jobs.cut_over_log(spark, folder, table)
+    other = spark.newSession()
+    assert Ledger(other, folder).log_users.count() == 4
+    counts = {r["dt_date"].day: (r["old_rows"], r["new_rows"]) for r in log_jobs.log_rows_by_day(other, folder).collect()}
+    assert counts == {1: (3, 2), 2: (1, 1), 4: (1, 1)}
+    log_jobs.expire_log(spark, folder, "2024-01-09")
+    assert Ledger(other, folder).log_users.count() == 2
+    log_jobs.expire_log(spark, folder, "2024-01-08")
+    assert Ledger(other, folder).log_users.count() == 2
+
+
+def test_failed_cut_over_changes_no_name(spark, tmp_path, monkeypatch):
+    folder, table = _ledger_folder(spark, tmp_path)
+    log_jobs.migrate_log(log_frame(spark).limit(1), table)
+    monkeypatch.setattr(log_jobs, "catch_up_log", lambda log, table: None)
+    with pytest.raises(log_jobs.MigrationCheckFailed):
+        log_jobs.cut_over_log(spark, folder, table)
+    assert published.latest(spark, folder).tables == {} and Ledger(spark, folder).log_users.count() == 5
+
+
+def test_two_jobs_cannot_publish_the_same_record(spark, tmp_path):
+    before = published.latest(spark, str(tmp_path))
+    published.publish(spark, str(tmp_path), before, {"a": {"paths": ["x"]}})
+    with pytest.raises(published.PublishedMeanwhile):
+        published.publish(spark, str(tmp_path), before, {"a": {"paths": ["y"]}})
+    assert published.latest(spark, str(tmp_path)).tables == {"a": {"paths": ["x"]}}
+
+
 def test_catch_up_adds_only_new_keys(spark, tmp_path):
     log = log_frame(spark)
     table = str(tmp_path / "log")
