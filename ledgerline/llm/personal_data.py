@@ -35,6 +35,8 @@ EDGE_SIGNS = ".,;:!?\"'()[]{}<>*#$%&|"
 SURE = 0.95
 AGREE = 0.99  # how often two mentions of one thing have one label for that reason
 NAME = "name"
+# Mailbox names for roles by RFC 2142, which are common words: elsewhere in a text they name nobody.
+ROLES = frozenset("info marketing sales support abuse noc security postmaster hostmaster usenet news webmaster www uucp ftp".split())
 ROUNDS = 8
 
 
@@ -109,11 +111,12 @@ def _repeats(text: str) -> bool:
 def word_graph(text: str, spans: list[Span]) -> tuple[list[tuple[int, int]], list[str], np.ndarray, np.ndarray]:
     """Words of a text as (start, end), their shapes, their labels by format (0: none) and the skip edges.
 
-    Each mention is linked with the one before it, so the edges grow with the text, not with the square of repeats. Purely
-    alphabetic words are mentions only where they are the name of an address in the text. Such names have the shape NAME.
+    Each mention is linked with the first one of the same thing, so no two are more than two steps apart, and the edges grow
+    with the text, not with the square of repeats. Purely alphabetic words are mentions only where they are the name of an
+    address in the text, and not that of a role. Such names have the shape NAME.
     """
-    names = {text[start:text.index("@", start)].strip(EDGE_SIGNS).lower() for kind, start, _ in spans if kind == "email"}
-    places, shapes, pairs, last = [], [], [], {}
+    names = {text[start:text.index("@", start)].strip(EDGE_SIGNS).lower() for kind, start, _ in spans if kind == "email"} - ROLES
+    places, shapes, pairs, known = [], [], [], {}
     for m in WORD.finditer(text):
         word = m[0].strip(EDGE_SIGNS)
         if not word:
@@ -122,9 +125,9 @@ def word_graph(text: str, spans: list[Span]) -> tuple[list[tuple[int, int]], lis
         digits, name = _mention(word)
         key = digits or (name if len(name) >= 4 and (name in names or not name.isalpha()) else None)
         if key is not None:
-            if key in last:
-                pairs.append((last[key], len(places)))
-            last[key] = len(places)
+            if key in known:
+                pairs.append((known[key], len(places)))
+            known.setdefault(key, len(places))
         places.append((start, start + len(word)))
         shapes.append("#" + shape(word) if digits else NAME if key in names and "@" not in word else shape(word))
     labels = np.zeros(len(places), np.int64)
@@ -210,26 +213,22 @@ def infer_spans(text: str, known: list[Span], field: dict[str, np.ndarray]) -> l
     if not known and not _repeats(text):
         return []
     places, shapes, labels, pairs = word_graph(text, known)
-    if not len(pairs):
-        return []
-    # Words without a skip edge can't be reached by a distant mention; those near linked words decide the rest.
-    near = np.unique(np.clip(pairs.ravel()[:, None] + np.arange(-3, 4), 0, len(places) - 1))
-    nodes = np.concatenate([field.get("s" + shapes[i], field["all"]) for i in near])
+    nodes = np.concatenate([field.get("s" + s, field["all"]) for s in shapes])
     # The shapes and neighbours of all mentions of one thing are one piece of evidence, not one each.
     first = _mentions(len(places), pairs)
-    weight = 1 / np.bincount(first)[first[near]]
+    weight = 1 / np.bincount(first)[first]
     nodes = field["all"] + (nodes - field["all"]) * weight[:, None]
-    sure = labels[near] > 0
+    sure = labels > 0
     nodes[sure] = -20
-    nodes[sure, labels[near][sure]] = 0
-    chain = np.flatnonzero(np.diff(near) == 1)
-    edges = np.concatenate([np.stack([chain, chain + 1], 1), np.searchsorted(near, pairs)])
-    potentials = np.concatenate([field["chain"] * np.minimum(weight[chain], weight[chain + 1])[:, None, None],
+    nodes[sure, labels[sure]] = 0
+    chain = np.arange(len(places) - 1)
+    edges = np.concatenate([np.stack([chain, chain + 1], 1), pairs])
+    potentials = np.concatenate([field["chain"] * np.minimum(weight[:-1], weight[1:])[:, None, None],
                                  np.repeat(field["skip"][None], len(pairs), 0)])
     chances = pass_messages(nodes, edges, potentials)
     best = chances.argmax(1)
     picked = np.flatnonzero((best > 0) & (chances.max(1) >= SURE) & ~sure)
-    return [(f"linked_{KINDS[best[i] - 1]}", *places[near[i]]) for i in picked]
+    return [(f"linked_{KINDS[best[i] - 1]}", *places[i]) for i in picked]
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
