@@ -5,8 +5,8 @@ record, which takes effect in one step: a reader sees all changes of a record or
 publishing has changed nothing. Records are numbered JSON files in ``_published`` and are never altered. Of two jobs that
 build on the same record only the first can publish; the other fails and can run again.
 
-A table's entry holds ``paths``, or ``days`` with one folder per day, and optionally ``by_day`` (day partitions below the
-paths) and ``from_day``, before which its rows have expired.
+A table's entry holds ``paths``, or ``days`` with one folder per day. Optional are ``by_day`` (there are day partitions below
+the paths), ``base`` (the folder above several such paths) and ``from_day``, before which the rows have expired.
 """
 
 from __future__ import annotations
@@ -69,7 +69,10 @@ def read_entry(spark: SparkSession, entry: dict, schema: T.StructType) -> DataFr
     stored = schema
     if entry.get("by_day") and "dt_date" not in schema.fieldNames():
         stored = T.StructType([*schema.fields, _DAY])
-    rows = spark.read.schema(stored).parquet(*paths)
+    reader = spark.read.schema(stored)
+    if entry.get("base"):
+        reader = reader.option("basePath", entry["base"])
+    rows = reader.parquet(*paths)
     if entry.get("from_day"):
         rows = rows.where(F.col("dt_date") >= F.lit(entry["from_day"]).cast("date"))
     return rows.select(*schema.fieldNames())
