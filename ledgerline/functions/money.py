@@ -22,9 +22,18 @@ NET_DIVIDE = T.DecimalType(28, 6)
 NET_MULTIPLY = T.DecimalType(28, 7)
 
 
+# Spark rounds a quotient to 16 decimals first. From this rate on that may turn just under half a millionth into half of one.
+_LARGE_RATE = 100_000
+
+
 def net_divide(amount: Column, rate: Column) -> Column:
-    """amount / rate rounded half-up to 6 decimals; NULL for a NULL or zero rate."""
-    return F.round(F.try_divide(amount, rate), 6).try_cast(NET_DIVIDE)
+    """amount / rate rounded half-up to 6 decimals, exactly for every rate; NULL for a NULL or zero rate."""
+    rounded = F.round(F.try_divide(amount, rate), 6).try_cast(NET_DIVIDE)
+    # The rounded quotient is at most one millionth too far from zero, which shows in the exact product with the rate.
+    size, unit = F.abs(rounded).try_cast("decimal(20,6)"), F.lit(Decimal("0.0000005"))
+    too_far = (size - unit) * F.abs(rate) > F.abs(amount)
+    corrected = (F.signum(rounded).cast("decimal(1,0)") * (size - F.lit(Decimal("0.000001")))).try_cast(NET_DIVIDE)
+    return F.when((F.abs(rate) >= _LARGE_RATE) & too_far, corrected).otherwise(rounded)
 
 
 def net_multiply(amount: Column, rate: Column) -> Column:

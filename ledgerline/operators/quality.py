@@ -83,16 +83,16 @@ def with_normalized_name(countries: DataFrame) -> DataFrame:
 
 
 def canonical_country_names(countries: DataFrame) -> DataFrame:
-    """Each country id with one display name per normalized name: the smallest stored name, trimmed.
+    """Countries with one display name for all spellings that differ in case, accents or outer spaces only.
 
-    Countries whose names differ only in case, accents or outer spaces get the
-    same display name; NULL names stay NULL.
+    Spellings are compared by the collation UNICODE_CI_AI; the first of them in binary order, without outer spaces, is shown.
+    NULL names stay NULL.
     """
-    named = with_normalized_name(countries)
-    display = (named.filter(F.col("normalized_name").isNotNull()).groupBy("normalized_name")
-               .agg(F.min(F.trim(F.col("name_country"))).alias("display_name")))
-    return (named.join(display, "normalized_name", "left")
-            .select("id_country", F.col("display_name").alias("name_country")))
+    named = countries.select("id_country", F.trim("name_country").alias("spelling"))
+    named = named.withColumn("name", F.collate("spelling", "UNICODE_CI_AI"))
+    shown = named.groupBy("name").agg(F.min("spelling").alias("name_country"))
+    return named.join(shown, "name", "left").select("id_country", "name_country")
+
 
 
 def country_name_collisions(countries: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 from collections import Counter
 from decimal import Decimal as D
 
@@ -146,6 +147,44 @@ def test_consolidation_replaces_only_its_day_and_repeats_cleanly(spark, tmp_path
     assert dt.date(2024, 1, 5) not in days
 
 
+def test_division_is_exact_for_large_rates(spark):
+    from pyspark.sql import functions as F
+
+    from ledgerline.functions.money import net_divide
+
+    r = random.Random(8)
+    pairs = []
+    for _ in range(3000):
+        # Amounts next to an exact half of a millionth, where one hundredth more or less decides.
+        rate = r.randrange(10**9, 10**15)
+        half = (2 * r.randrange(0, 10**r.randint(1, 9)) + 1) * rate // (2 * 10**9)
+        pairs += [(D(r.choice([1, -1]) * (half + step)).scaleb(-2), D(rate).scaleb(-5)) for step in (0, 1)]
+    pairs += [(D("5.00"), D(0)), (D("5.00"), None), (None, D(3)), (D("99999999999999999.99"), D("0.00001"))]
+    rows = spark.createDataFrame(pairs, "a decimal(19,2), r decimal(15,5)")
+    for amount, rate, net in rows.select("a", "r", net_divide(F.col("a"), F.col("r"))).collect():
+        if amount is None or not rate:
+            assert net is None
+            continue
+        a, b = abs(int(amount * 100)), int(rate * 100000)
+        expected = (2 * a * 10**9 + b) // (2 * b)
+        assert net == D(expected if amount > 0 else -expected).scaleb(-6), (amount, rate)
+
+
+def test_collated_report_has_no_python_stage(spark, sf0001):
+    plan = reports.run_country_report_collated(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "Python" not in plan and "Pandas" not in plan
+
+
+def test_spellings_of_one_name(spark):
+    from ledgerline.operators.quality import canonical_country_names
+
+    names = ["Côte d'Or", " cote D'OR", "CO\u0302TE d'or ", "Cote-d'Or", None, "", " ", "Țara", "tara"]
+    rows = spark.createDataFrame(list(enumerate(names)), schemas.COUNTRIES)
+    found = dict(canonical_country_names(rows).collect())
+    assert len({found[i] for i in (0, 1, 2)}) == 1 and found[3] == "Cote-d'Or" and found[4] is None
+    assert found[5] == found[6] == "" and found[7] == found[8] == "tara"
+
+
 def test_collated_report_merges_spelling_variants(spark):
     countries = spark.createDataFrame([(1, "Aland"), (2, " åland "), (3, None)], schemas.COUNTRIES)
     _, currencies, types, users = dimensions(spark)
