@@ -6,7 +6,8 @@ publishing has changed nothing. Records are numbered JSON files in ``_published`
 build on the same record only the first can publish; the other fails and can run again.
 
 A table's entry holds ``paths``, or ``days`` with one folder per day. Optional are ``by_day`` (there are day partitions below
-the paths), ``base`` (the folder above several such paths) and ``from_day``, before which the rows have expired.
+the paths), ``base`` (the folder above several such paths), ``from_day``, before which the rows have expired, and ``buckets``
+with ``bucketed_by`` for a table in buckets.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from __future__ import annotations
 import json
 import uuid
 from dataclasses import dataclass, field
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,8 +62,26 @@ def adopt(spark: SparkSession, folder: str, tables: dict[str, str]) -> Record:
     return publish(spark, folder, latest(spark, folder), {name: {"paths": [path]} for name, path in tables.items()})
 
 
+def bucketed_name(path: str) -> str:
+    """The name under which a session's catalog knows the table in buckets at ``path``."""
+    return f"ledger_{sha256(path.encode()).hexdigest()[:24]}"
+
+
+def _bucketed(spark: SparkSession, entry: dict, schema: T.StructType) -> DataFrame:
+    """A table in buckets, which Spark only recognises through the catalog; the catalog entry is made where it is missing."""
+    path, key = entry["paths"][0], entry["bucketed_by"]
+    name = bucketed_name(path)
+    if not spark.catalog.tableExists(name):
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+        spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet CLUSTERED BY ({key}) SORTED BY ({key})"
+                  f" INTO {int(entry['buckets'])} BUCKETS LOCATION '{path}'")
+    return spark.table(name)
+
+
 def read_entry(spark: SparkSession, entry: dict, schema: T.StructType) -> DataFrame:
     """The rows of a published table."""
+    if entry.get("buckets"):
+        return _bucketed(spark, entry, schema)
     days = entry.get("days")
     paths = list(days.values()) if days is not None else entry["paths"]
     if not paths:
