@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.timecols import as_datetime, day_of, ntz
@@ -87,3 +87,28 @@ def user_cohort_retention(ops: DataFrame) -> DataFrame:
     sizes = cohorts.groupBy("cohort_week").agg(F.count(F.lit(1)).alias("cohort_size"))
     return active.join(sizes, "cohort_week").select("cohort_week", "week_offset", "active_users",
                                                     "cohort_size")
+
+
+def double_postings(ops: DataFrame, span_hours: int = 24) -> DataFrame:
+    """Operations that repeat the one before them, alike in user, type, direction and amount, within ``span_hours``.
+
+    Each comes with the id of the row just before it and of the first row of its chain of repeats. Rows are ordered by day
+    of a series, and a small table of days carries the last row and the last first row over, so a series may be of any
+    length without landing in one task.
+    """
+    series = ["id_user", "id_type_oper", "direction", "amount_oper"]
+    rows = ops.withColumn("day", day_of(F.col("dt"))).withColumn("self", F.struct("dt", "id_operation")).repartition(*series, "day")
+    in_day = Window.partitionBy(*series, "day").orderBy("self")
+    over_days = Window.partitionBy(*series).orderBy("day")
+    last = (rows.groupBy(*series, "day").agg(F.max("self").alias("last"))
+            .select(*series, "day", F.lag("last").over(over_days).alias("carried")))
+    rows = (rows.join(last, [*series, "day"]).withColumn("previous", F.coalesce(F.lag("self").over(in_day), "carried")))
+    repeats = F.coalesce(F.col("dt") <= F.col("previous.dt") + F.make_dt_interval(F.lit(0), F.lit(span_hours)), F.lit(False))
+    rows = rows.withColumn("start", F.when(~repeats, F.col("self")))
+    starts = (rows.groupBy(*series, "day").agg(F.max("start").alias("start"))
+              .select(*series, "day", F.max("start").over(over_days.rowsBetween(Window.unboundedPreceding, -1)).alias("earlier_start")))
+    so_far = in_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (rows.join(starts, [*series, "day"]).withColumn("first", F.coalesce(F.max("start").over(so_far), "earlier_start"))
+            .where(F.col("start").isNull())
+            .select("id_operation", "id_user", "id_type_oper", "amount_oper", "dt", F.col("previous.id_operation").alias("previous_id"),
+                    F.col("first.id_operation").alias("first_id")))

@@ -88,6 +88,10 @@ def run_approx_daily_active_users(spark: SparkSession, data_dir: str) -> DataFra
     return activity.approx_daily_active_users(t.user_operations, t.users)
 
 
+def run_double_postings(spark: SparkSession, data_dir: str, span_hours: int = 24) -> DataFrame:
+    return activity.double_postings(Ledger(spark, data_dir).user_operations, span_hours)
+
+
 def run_dormant_users(spark: SparkSession, data_dir: str, as_of="2026-03-29 00:00:00",
                       days: int = 14) -> DataFrame:
     t = Ledger(spark, data_dir)

@@ -172,3 +172,8 @@ def run_posting_outcome_summary(spark: SparkSession, data_dir: str) -> DataFrame
 def run_posting_throughput_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     t, outcomes = _outcomes(spark, data_dir)
     return posting.posting_throughput_by_hour(outcomes, t.requests)
+
+
+def run_late_arrival_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Ledger(spark, data_dir)
+    return posting.late_arrival_effects(t.requests, t.users, t.type_opers_dim)
