@@ -6,8 +6,8 @@ in at least one shard. The locally frequent phrases of all shards together are t
 
 The union of the locally frequent phrases is kept as a bitmap of fixed size, by hash. Phrases that share a bit with one
 are counted as well and then fall short of the support, so the result stays exact however full the bitmap is. Another such
-bitmap holds the frequent words, as no other word can be part of a frequent phrase. With more shards than the support,
-every local support is one, and what limits the phrases to be counted are the frequent words alone.
+bitmap holds the frequent words, as no other word can be part of a frequent phrase, and a third the frequent pairs, which are
+counted before longer phrases. With more shards than the support, every local support is one, and these two limit what is counted.
 """
 
 from __future__ import annotations
@@ -115,6 +115,12 @@ def _set_bits(bitmap: np.ndarray, slots: np.ndarray) -> None:
         bitmap[places[first]] |= np.bitwise_or.reduceat((1 << (slots & 7)).astype(np.uint8), first)
 
 
+def _pieces(rows: DataFrame) -> DataFrame:
+    """The bits of all ``slot``."""
+    return (rows.groupBy(F.expr(f"slot div {_PIECE_BITS}").alias("piece"))
+            .agg(F.bitmap_construct_agg(F.col("slot") % _PIECE_BITS).alias("bits")))
+
+
 def _broadcast_bitmap(pieces: DataFrame, slot_bits: int):
     """Pieces of a bitmap of 2 ** slot_bits bits united and sent to all tasks."""
     bitmap = np.zeros(max(_PIECE_BITS, 1 << slot_bits) // 8, np.uint8)
@@ -152,9 +158,7 @@ def frequent_phrases(docs: DataFrame, support: int, longest: int = 4, shard_byte
     per_lang = checkpointed(every.groupBy("lang").agg(F.sum("f").alias("n")))
     total = per_lang.agg(F.sum("n")).first()[0] or 1
     frequent_words = every.where(F.col("f") >= support)
-    pieces = (frequent_words.groupBy(F.expr(f"slot div {_PIECE_BITS}").alias("piece"))
-              .agg(F.bitmap_construct_agg(F.col("slot") % _PIECE_BITS).alias("bits")))
-    known_words = _broadcast_bitmap(pieces, slot_bits)
+    known_words = _broadcast_bitmap(_pieces(frequent_words), slot_bits)
 
     def usable(hashes: np.ndarray) -> np.ndarray:
         return _in_bitmap(known_words.value, _slots(_phrase_hashes(hashes, 1), slot_bits))
@@ -182,19 +186,28 @@ def frequent_phrases(docs: DataFrame, support: int, longest: int = 4, shard_byte
     shards = texts.coalesce(ceil(partitions / max(1, shard_bytes * partitions // size)))
     candidates = _broadcast_bitmap(shards.mapInArrow(mine, "piece long, bits binary"), slot_bits)
 
-    def count_candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in _shards(batches, COUNTED_BYTES, named=True):
-            for lang, (hashes, follows, words) in shard.items():
-                known = usable(hashes)
-                for size in range(2, longest + 1):
-                    slots = _slots(_phrase_hashes(hashes, size), slot_bits)
-                    at = np.flatnonzero(_phrase_places(known, follows, size) & _in_bitmap(candidates.value, slots))
-                    names, first, counts = _distinct(words, at, size)
-                    yield from _counted(lang, names, size, slots[first], counts)
-
-    longer = (texts.mapInArrow(count_candidates, _COUNTED).groupBy("lang", "phrase", "size")
-              .agg(F.sum("n").alias("f")).where(F.col("f") >= support))
-    return checkpointed(frequent_words.drop("slot").unionByName(longer)), per_lang
+    def count(sizes: range, frequent_pairs=None) -> DataFrame:
+        """The candidates of these sizes that are frequent; with ``frequent_pairs``, only what consists of such pairs."""
+        def count_candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for shard in _shards(batches, COUNTED_BYTES, named=True):
+                for lang, (hashes, follows, words) in shard.items():
+                    known = usable(hashes)
+                    if frequent_pairs:
+                        pairs = _in_bitmap(frequent_pairs.value, _slots(_phrase_hashes(hashes, 2), slot_bits))
+                    for size in sizes:
+                        slots = _slots(_phrase_hashes(hashes, size), slot_bits)
+                        here = _phrase_places(known, follows, size) & _in_bitmap(candidates.value, slots)
+                        for k in range(size - 1 if frequent_pairs else 0):
+                            here &= pairs[k:k + len(here)]
+                        names, first, counts = _distinct(words, np.flatnonzero(here), size)
+                        yield from _counted(lang, names, size, slots[first], counts)
+
+        counted = texts.mapInArrow(count_candidates, _COUNTED).groupBy("lang", "phrase", "size")
+        return counted.agg(F.max("slot").alias("slot"), F.sum("n").alias("f")).where(F.col("f") >= support)
+
+    pairs = checkpointed(count(range(2, 3)))
+    longer = count(range(3, longest + 1), _broadcast_bitmap(_pieces(pairs), slot_bits))
+    return checkpointed(frequent_words.unionByName(pairs).unionByName(longer).drop("slot")), per_lang
 
 
 def _part(words: Column, start: Column | int, length: Column) -> Column:
