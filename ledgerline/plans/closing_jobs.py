@@ -20,17 +20,12 @@ from ledgerline.operators import aggregates as agg
 from ledgerline.operators import posting
 from ledgerline.session import fresh_path
 from ledgerline.sources import Ledger, published, table_path
-from ledgerline.sources.files import file_names
 
 _SUMS = ["id_country", "id_type_oper", "amount_aggregate"]
 
 
 def _store_sums(sums: DataFrame, path: str) -> dict[str, str]:
-    """Write daily sums with a folder per day; return the folder of each day that has any."""
-    kept = sums.select(*_SUMS, "dt_date", F.col("dt_date").alias("day"))
-    kept.repartition("day").write.partitionBy("day").parquet(path)
-    names = file_names(sums.sparkSession, f"{path}/day=*")
-    return {name.removeprefix("day="): f"{path}/{name}" for name in names}
+    return published.write_days(sums.select(*_SUMS, "dt_date"), path)
 
 
 def open_folder(spark: SparkSession, folder: str, data_dir: str) -> None:
@@ -46,6 +41,20 @@ def daily_sums(spark: SparkSession, folder: str) -> DataFrame:
     return published.read_entry(spark, published.latest(spark, folder).tables["daily_sums"], schemas.AGGREGATES)
 
 
+def restate_days(before: published.Record, journal: DataFrame, users: DataFrame, days: set[_dt.date], path: str) -> dict:
+    """The folder's daily sums with those of ``days`` computed anew from the journal, as an entry to publish."""
+    rows = journal.where(day_of(F.col("dt")).isin(sorted(days)))
+    restated = _store_sums(agg.daily_aggregates_span(rows, users, min(days), max(days)), path)
+    touched = {day.isoformat() for day in days}
+    kept = {day: stored for day, stored in before.tables["daily_sums"]["days"].items() if day not in touched}
+    return {"days": kept | restated}
+
+
+def days_of(rows: DataFrame) -> set[_dt.date]:
+    """The days on which the rows lie: a calendar's worth of values, whatever the number of rows."""
+    return {r["day"] for r in rows.select(day_of(F.col("dt")).alias("day")).distinct().collect()}
+
+
 def nightly_close(spark: SparkSession, folder: str, as_of) -> None:
     """Post the requests that arrived on the day before ``as_of`` and restate the sums of every day they touch.
 
@@ -74,16 +83,10 @@ def nightly_close(spark: SparkSession, folder: str, as_of) -> None:
         list(pool.map(lambda effect: effect[1].write.parquet(paths[effect[0]]), effects.items()))
 
     added = spark.read.schema(schemas.USER_OPERATIONS).parquet(paths["user_operations"])
-    days = {day} | {r["day"] for r in added.select(day_of(F.col("dt")).alias("day")).distinct().collect()}
-    journal = t.user_operations.unionByName(added).where(day_of(F.col("dt")).isin(sorted(days)))
     users = spark.read.schema(schemas.USERS).parquet(paths["users"])
-    restated = _store_sums(agg.daily_aggregates_span(journal, users, min(days), max(days)), f"{folder}/daily_sums/{run}")
-
-    touched = {d.isoformat() for d in days}
-    kept = {d: path for d, path in before.tables["daily_sums"]["days"].items() if d not in touched}
-    tables = {name: {"paths": [*before.tables[name]["paths"], paths[name]]} for name in ("user_operations", "log_users")}
-    published.publish(spark, folder, before,
-                      tables | {"users": {"paths": [paths["users"]]}, "daily_sums": {"days": kept | restated}},
+    sums = restate_days(before, t.user_operations.unionByName(added), users, {day} | days_of(added), f"{folder}/daily_sums/{run}")
+    tables = {name: published.with_rows(before.tables[name], paths[name]) for name in ("user_operations", "log_users")}
+    published.publish(spark, folder, before, tables | {"users": {"paths": [paths["users"]]}, "daily_sums": sums},
                       {"closed": closed | {day.isoformat(): [*posted, paths["outcomes"]]}})
 
 

@@ -54,6 +54,9 @@ OPERATIONS_AGGREGATES_BY_CURRENCY = _schema(
 AGGREGATES = _schema(("id_country", T.IntegerType()), ("dt_date", T.DateType()),
                      ("id_type_oper", T.IntegerType()), ("amount_aggregate", SUM_MONEY))
 
+# Exchange rates kept for each day.
+DAILY_RATES = _schema(("dt_date", T.DateType()), ("id_currency", T.IntegerType()), ("base_rate", RATE))
+
 # The day-partitioned audit log after migration.
 PARTITIONED_LOG = _schema(("dt", T.TimestampNTZType()), ("idUser", T.LongType()),
                           ("idAction", T.LongType()), ("Params", T.StringType()),

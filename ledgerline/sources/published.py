@@ -7,7 +7,7 @@ build on the same record only the first can publish; the other fails and can run
 
 A table's entry holds ``paths``, or ``days`` with one folder per day. Optional are ``by_day`` (there are day partitions below
 the paths), ``base`` (the folder above several such paths), ``from_day``, before which the rows have expired, and ``buckets``
-with ``bucketed_by`` for a table in buckets.
+with ``bucketed_by`` for a table in buckets. ``added`` lists files with rows that came later to such a table.
 """
 
 from __future__ import annotations
@@ -78,8 +78,26 @@ def _bucketed(spark: SparkSession, entry: dict, schema: T.StructType) -> DataFra
     return spark.table(name)
 
 
+def with_rows(entry: dict, path: str) -> dict:
+    """The entry of a table after the rows at ``path`` were added; its layout and expired days stay as they are."""
+    if entry.keys() == {"paths"}:
+        return {"paths": [*entry["paths"], path]}
+    return entry | {"added": [*entry.get("added", []), path]}
+
+
+def write_days(rows: DataFrame, path: str) -> dict[str, str]:
+    """Write rows with a folder per ``dt_date``; return the folder of each day that has any."""
+    rows.withColumn("day", F.col("dt_date")).repartition("day").write.partitionBy("day").parquet(path)
+    return {name.removeprefix("day="): f"{path}/{name}" for name in file_names(rows.sparkSession, f"{path}/day=*")}
+
+
 def read_entry(spark: SparkSession, entry: dict, schema: T.StructType) -> DataFrame:
     """The rows of a published table."""
+    if entry.get("added"):
+        later = spark.read.schema(schema).parquet(*entry["added"])
+        if entry.get("from_day"):
+            later = later.where(F.col("dt") >= F.lit(entry["from_day"]).cast("timestamp_ntz"))
+        return read_entry(spark, entry | {"added": []}, schema).unionByName(later)
     if entry.get("buckets"):
         return _bucketed(spark, entry, schema)
     days = entry.get("days")

@@ -100,7 +100,7 @@ class Ledger:
     def table(self, name: str) -> DataFrame:
         """One table read with its declared schema; the stored schema is checked once per version of its files."""
         entry = self._published.get(name)
-        if entry and (len(entry.get("paths", [])) != 1 or entry.get("by_day") or entry.get("buckets")):
+        if entry and (len(entry.get("paths", [])) != 1 or entry.keys() != {"paths"}):
             return read_entry(self.spark, entry, schemas.TABLES[name])
         path = self._path(name)
         key = (self.spark.sparkContext.applicationId, path, version_of(self.spark, path))

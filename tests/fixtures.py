@@ -83,3 +83,11 @@ LOG = [("2024-01-01 10:00:00", 1, 1, '{"n":1}'), ("2024-01-01 10:00:00", 1, 1, '
 
 def log_frame(spark, rows=LOG):
     return spark.createDataFrame([(dt.datetime.fromisoformat(t), u, a, p) for t, u, a, p in rows], schemas.LOG_USERS)
+
+
+def store_ledger(spark, folder, **tables):
+    """Write a small data folder; tables that are not given hold the rows above or none."""
+    rows = dict(zip(("countries", "currencies", "type_opers", "users"), dimensions(spark)))
+    rows |= {"user_operations": journal_frame(spark), "log_users": log_frame(spark)} | tables
+    for name, schema in schemas.TABLES.items():
+        rows.get(name, spark.createDataFrame([], schema)).coalesce(1).write.parquet(f"{folder}/{name}.parquet")

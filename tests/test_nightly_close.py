@@ -9,9 +9,9 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from ledgerline import schemas
-from ledgerline.plans import closing_jobs
+from ledgerline.plans import closing_jobs, log_jobs
 from ledgerline.sources import Ledger
-from tests.fixtures import dimensions, journal_frame, log_frame
+from tests.fixtures import store_ledger
 
 
 def _request(n: int, made: str, arrived: str, user: int, amount: str, kind: int = 1) -> tuple:
@@ -30,13 +30,8 @@ STORED = [(1, 1, dt.date(2024, 1, 1), 1, D("1.00")), (2, 1, dt.date(2024, 1, 1),
 @pytest.fixture(scope="module")
 def data_dir(spark, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("ledger"))
-    countries, currencies, types, users = dimensions(spark)
-    tables = {"countries": countries, "currencies": currencies, "type_opers": types, "users": users,
-              "requests": spark.createDataFrame(REQUESTS, schemas.REQUESTS), "user_operations": journal_frame(spark),
-              "log_users": log_frame(spark), "operations_aggregates": spark.createDataFrame(STORED, schemas.OPERATIONS_AGGREGATES),
-              "operations_aggregates_by_currency": spark.createDataFrame([], schemas.OPERATIONS_AGGREGATES_BY_CURRENCY)}
-    for name, rows in tables.items():
-        rows.coalesce(1).write.parquet(f"{folder}/{name}.parquet")
+    store_ledger(spark, folder, requests=spark.createDataFrame(REQUESTS, schemas.REQUESTS),
+                 operations_aggregates=spark.createDataFrame(STORED, schemas.OPERATIONS_AGGREGATES))
     return folder
 
 
@@ -105,3 +100,16 @@ def test_a_stop_at_any_write_leaves_no_trace(spark, data_dir, clean, tmp_path, m
     assert _state(spark, folder) == opened
     closing_jobs.nightly_close(spark, folder, "2024-01-04")
     assert _state(spark, folder) == _state(spark, clean)
+
+
+def test_expired_days_stay_expired_after_a_nightly_run(spark, data_dir, tmp_path):
+    folder = str(tmp_path)
+    closing_jobs.open_folder(spark, folder, data_dir)
+    log_jobs.migrate_log(Ledger(spark, folder).log_users, f"{folder}/by_day")
+    log_jobs.cut_over_log(spark, folder, f"{folder}/by_day")
+    log_jobs.expire_log(spark, folder, "2024-01-09")
+    closing_jobs.nightly_close(spark, folder, "2024-01-04")
+    # The late request of 2024-01-01 is logged under a day that has expired.
+    assert sorted(r["dt"].day for r in Ledger(spark, folder).log_users.collect()) == [2, 3, 3, 4]
+    log_jobs.expire_log(spark, folder, "2024-01-10")
+    assert sorted(r["dt"].day for r in Ledger(spark, folder).log_users.collect()) == [3, 3, 4]
