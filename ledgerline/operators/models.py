@@ -127,19 +127,22 @@ def amount_anomaly_scores(ops: DataFrame, users: DataFrame, threshold: float = 3
     The score is |amount - median| / (1.4826 * MAD), or, where the median
     absolute deviation is zero, the deviation over 1.2533 times the mean
     absolute deviation. Medians come from mergeable quantile summaries per
-    (user, type), so a busy user is summarised map-side. Only groups with at
-    least ``min_rows`` operations can flag an anomaly.
+    (user, type), so a busy user is summarised map-side. The summaries are stored
+    before operations join them: adaptive execution then splits the operations of
+    a busy user over tasks, which it can't do next to an aggregate. Only groups
+    with at least ``min_rows`` operations can flag an anomaly.
     """
-    known = ops.join(users.select("id_user"), "id_user", "left_semi").select(
-        "id_operation", "id_user", "id_type_oper", "dt", "amount_oper")
+    group = ["id_user", "id_type_oper"]
+    rows = ops.select("id_operation", "id_user", "id_type_oper", "dt", "amount_oper")
+    known = rows.join(users.select("id_user"), "id_user", "left_semi")
     amount = F.col("amount_oper").cast("double")
-    medians = known.groupBy("id_user", "id_type_oper").agg(
-        F.percentile_approx(amount, 0.5, 1000).alias("median"), F.count(F.lit(1)).alias("group_rows"))
-    with_median = known.join(medians, ["id_user", "id_type_oper"])
+    medians = checkpointed(known.groupBy(*group).agg(
+        F.percentile_approx(amount, 0.5, 1000).alias("median"), F.count(F.lit(1)).alias("group_rows")))
     deviation = F.abs(amount - F.col("median"))
-    spreads = with_median.groupBy("id_user", "id_type_oper").agg(
-        F.percentile_approx(deviation, 0.5, 1000).alias("mad"), F.avg(deviation).alias("mean_deviation"))
-    scored = with_median.join(spreads, ["id_user", "id_type_oper"])
+    spreads = checkpointed(rows.join(medians, group).groupBy(*group).agg(
+        F.first("median").alias("median"), F.first("group_rows").alias("group_rows"),
+        F.percentile_approx(deviation, 0.5, 1000).alias("mad"), F.avg(deviation).alias("mean_deviation")))
+    scored = rows.join(spreads, group)  # holds known users only
     scale = (F.when(F.col("mad") > 0, F.col("mad") * 1.4826)
              .otherwise(F.col("mean_deviation") * 1.2533))
     score = F.when(scale > 0, deviation / scale).otherwise(F.lit(0.0))

@@ -7,7 +7,7 @@ import io
 
 import pytest
 
-from ledgerline.operators import audit_log, posting
+from ledgerline.operators import audit_log, models, posting
 from ledgerline.plans import log_jobs
 from ledgerline.sources import Ledger
 from tests.runners import runner
@@ -75,3 +75,24 @@ def test_only_posting_runs_python(spark, sf0001):
     assert any(stage in _plan(fold) for stage in PYTHON_STAGES)
     for name in ["balance_history", "velocity_alerts", "aggregate_drift", "refusal_rates", "dedupe_log"]:
         assert not any(stage in _plan(runner(name)(spark, sf0001)) for stage in PYTHON_STAGES), name
+
+
+def test_operations_of_a_busy_user_are_scored_in_several_tasks(spark):
+    # Made-up operations, three quarters of them of one user and type.
+    rows = spark.range(0, 200_000, 1, 8).selectExpr(
+        "id AS id_operation", "TIMESTAMP_NTZ '2024-01-01 00:00:00' AS dt", "IF(id % 4 > 0, 1, id % 1000) AS id_user",
+        "CAST(id % 7 = 0 AS INT) AS id_type_oper", "CAST(1 AS TINYINT) AS direction", "CAST(id % 977 AS DECIMAL(19,2)) AS amount_oper")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2"}
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        scored = models.amount_anomaly_scores(rows, rows.select("id_user").distinct())
+        assert len(scored.collect()) == 200_000
+        plan = scored._jdf.queryExecution().executedPlan().toString()
+        joins = [line for line in plan.split("== Initial Plan ==")[0].splitlines() if "Join" in line and "id_type_oper" in line]
+        assert joins and all("skew=true" in line for line in joins), plan
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
