@@ -19,7 +19,8 @@ from ledgerline.session import checkpointed
 
 WORDS = r"[^\x20\x09-\x0D]+"
 BLOCKS_PER_SHARD = 64
-SLICES = 8
+LEAST_SLICES = 8
+WORDS_PER_SLICE = 10_000_000
 
 
 def source_targets(sizes: DataFrame, max_repeats: int = 3) -> DataFrame:
@@ -113,7 +114,7 @@ def _take_fitting(taken: DataFrame, max_repeats: int) -> DataFrame:
                                              & (F.col("_taken") + F.col("size") <= F.col("target")))
         if free.where("_fits").isEmpty():
             return taken
-        laid = running_total(free, ["_source"], F.size("spots") * BUCKETS + hash_bucket("_draw"), ["_draw", "doc_id"],
+        laid = running_total(free, ["_source"], F.size("spots") * BUCKETS + hash_bucket("_draw"), ["_draw", "_at"],
                              F.when(F.col("_fits"), F.col("size")).otherwise(0), "_more")
         spot = F.col("_taken") + F.col("_more")
         more = F.when(F.col("_fits") & (spot + F.col("size") <= F.col("target")), F.array(spot))
@@ -159,23 +160,30 @@ def _place(taken: DataFrame, targets: DataFrame, shards: int, seed: int, max_rep
 def take_mix(docs: DataFrame, shards: int = 16, seed: int = 17, max_repeats: int = 3) -> DataFrame:
     """The mixed rows themselves: ``docs`` with each document as often as the mix takes it, in its output shard.
 
-    Keeps the columns of ``docs``. Each shard is dealt at random into SLICES partitions, which are shuffled on their own. Rows
-    with equal ids and texts are drawn as often as all of them together.
+    Keeps the columns of ``docs``. Each shard is dealt at random into slices of about WORDS_PER_SLICE words, which are shuffled
+    on their own. Rows with equal ids and texts are drawn as often as all of them together.
     """
     plan = mix_sources(docs, shards, seed, max_repeats)
     draws = plan.select(F.struct("doc_id", "text_key").alias("_row"), F.explode("draws").alias("_draw"))
     key = F.struct("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_key"))
     once = docs.withColumn("_row", key)
-    repeated = plan.groupBy("doc_id", "text_key").count().where("count > 1")
-    if not repeated.isEmpty():
+    words = F.sum(F.col("size") * F.size("draws"))
+    most, total = (plan.groupBy("doc_id", "text_key").agg(F.count("*").alias("rows"), words.alias("words"))
+                   .agg(F.max("rows"), F.sum("words")).first())
+    if (most or 0) > 1:
         once = once.dropDuplicates(["_row"])
-    return (once.join(draws, "_row").repartition(F.col("_draw.shard"), F.pmod("_draw.place", F.lit(SLICES)))
+    slices = max(LEAST_SLICES, (total or 0) // (shards * WORDS_PER_SLICE) + 1)
+    return (once.join(draws, "_row").repartition(F.col("_draw.shard"), F.pmod("_draw.place", F.lit(slices)))
             .sortWithinPartitions("_draw.shard", "_draw.place")
             .select(docs.columns))
 
 
 def run_source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, the words that the mix takes of it when sources weigh 1, 2, 3 in turn, with its source's target."""
+    """Per document, the words that the mix takes of it when sources weigh 1, 2, 3 in turn, with its source's target.
+
+    ``shards`` and ``places`` say where its copies stand in the output, comma-joined and empty for a document left out.
+    """
     plan = mix_sources(spark.read.parquet(f"{data_dir}/documents.parquet"))
     return plan.select("doc_id", "size", "source_size", "target",
-                       (F.col("size") * F.size("draws")).cast("long").alias("taken"))
+                       (F.col("size") * F.size("draws")).cast("long").alias("taken"),
+                       F.array_join("draws.shard", ",").alias("shards"), F.array_join("draws.place", ",").alias("places"))
