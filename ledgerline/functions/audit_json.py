@@ -15,7 +15,7 @@ NULL. A payload that is not a valid JSON object is marked ``invalid``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,6 +29,8 @@ PARSED_FIELDS = (
     ("balance_before", MONEY),
     ("balance_after", MONEY),
 )
+_OPENS_OBJECT = r"\A[ \t\r\n]*\{"
+_FLAT_OBJECT = _OPENS_OBJECT + r"[^{}]*\}[ \t\r\n]*\z"
 
 
 def _json_text(value: Column) -> Column:
@@ -65,18 +67,25 @@ def refused_payload(error: Column, exec_state: Column, amount: Column, id_type_o
                   ("id_type_oper", _json_text(id_type_oper)))
 
 
-def parse_payload(params: Column) -> list[Column]:
-    """params_status plus the typed fields of a payload, NULL unless the status is ``ok``."""
-    variant = F.try_parse_json(params)
-    # The parser stops after the first value; wrapped in a list and in an object, text after it breaks the syntax.
-    whole = (F.try_parse_json(F.concat(F.lit("["), params, F.lit("]"))).isNotNull()
-             & F.try_parse_json(F.concat(F.lit('{"v":'), params, F.lit("}"))).isNotNull())
-    is_object = variant.isNotNull() & F.schema_of_variant(variant).startswith("OBJECT") & whole
-    status = (F.when(params.isNull(), F.lit("null"))
-              .when(is_object, F.lit("ok"))
+def with_payload(log: DataFrame) -> DataFrame:
+    """The log with ``payload``, the JSON object in ``Params``, NULL where that isn't one whole object.
+
+    Parsing is what reading the log costs. The payload comes out of ``explode``, so that filters on its fields read the parsed
+    value; Spark would repeat a plain expression in each of them.
+    """
+    params = F.col("Params")
+    # The parser stops after the first value; wrapped in a list and in an object, text after it breaks the syntax. An object
+    # without inner braces can only end with the text.
+    whole = F.when(params.rlike(_FLAT_OBJECT), F.lit(True)).otherwise(
+        params.rlike(_OPENS_OBJECT) & F.try_parse_json(F.concat(F.lit("["), params, F.lit("]"))).isNotNull()
+        & F.try_parse_json(F.concat(F.lit('{"v":'), params, F.lit("}"))).isNotNull())
+    return log.select("*", F.explode(F.array(F.when(whole, F.try_parse_json(params)))).alias("payload"))
+
+
+def payload_fields() -> list[Column]:
+    """params_status plus the typed fields of a log ``with_payload``, NULL unless the status is ``ok``."""
+    status = (F.when(F.col("Params").isNull(), F.lit("null"))
+              .when(F.col("payload").isNotNull(), F.lit("ok"))
               .otherwise(F.lit("invalid")))
-    columns = [status.alias("params_status")]
-    for name, kind in PARSED_FIELDS:
-        value = F.try_variant_get(variant, f"$.{name}", kind.simpleString())
-        columns.append(F.when(is_object, value).alias(name))
-    return columns
+    return [status.alias("params_status"),
+            *[F.try_variant_get("payload", f"$.{name}", kind.simpleString()).alias(name) for name, kind in PARSED_FIELDS]]

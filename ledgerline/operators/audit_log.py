@@ -27,7 +27,7 @@ PARTITION_NAME = re.compile(r"p(\d{8})")
 
 def parse_audit_params(log: DataFrame) -> DataFrame:
     """Every log row, repeats kept, with its payload parsed into typed fields and a status."""
-    return log.select(*LOG_COLUMNS, *audit_json.parse_payload(F.col("Params")))
+    return audit_json.with_payload(log.select(*LOG_COLUMNS)).select(*LOG_COLUMNS, *audit_json.payload_fields())
 
 
 def dedupe_log(log: DataFrame) -> DataFrame:
@@ -199,13 +199,11 @@ def denial_recovery(log: DataFrame, span_hours: int = 24) -> DataFrame:
     parsed = parse_audit_params(log).filter((F.col("params_status") == "ok")
                                             & F.col("exec_state").isin("denied", "executed"))
     rows = (parsed.select(*LOG_COLUMNS, "exec_state", "amount_oper").distinct()
-            .withColumn("at", epoch_micros(F.col("dt"))).withColumn("bucket", F.floor(F.col("at") / span))
-            .withColumn("denied", F.col("exec_state") == "denied"))
-    answers = rows.filter(~F.col("denied") & F.col("idAction").isin(1, 2))
-    both = (rows.filter("denied").withColumn("ahead", F.lit(False)).withColumn("until", F.col("at") + span)
-            .unionByName(answers.withColumn("ahead", F.lit(False)).withColumn("until", F.col("at")))
-            .unionByName(answers.withColumn("ahead", F.lit(True)).withColumn("until", F.col("at"))
-                         .withColumn("bucket", F.col("bucket") - 1)))
+            .withColumn("at", epoch_micros(F.col("dt"))).withColumn("denied", F.col("exec_state") == "denied"))
+    places = F.when(F.col("denied"), F.array(F.lit(False))).when(F.col("idAction").isin(1, 2), F.array(F.lit(False), F.lit(True)))
+    both = (rows.withColumn("ahead", F.explode(places))
+            .withColumn("bucket", F.floor(F.col("at") / span) - F.col("ahead").cast("long"))
+            .withColumn("until", F.col("at") + F.when(F.col("denied"), span).otherwise(0)))
     of_bucket = Window.partitionBy("idUser", "bucket")
     after = of_bucket.orderBy(F.desc("at")).rangeBetween(Window.unboundedPreceding, -1)
     before_end = of_bucket.orderBy("until").rangeBetween(Window.unboundedPreceding, Window.currentRow)

@@ -130,6 +130,23 @@ def test_parse_payloads(spark):
     assert all(got[r]["params_status"] == "invalid" for r in rows[5:])
 
 
+def test_payloads_with_inner_braces_and_odd_spaces(spark):
+    # Made-up payloads.
+    rows = {'{"exec_state": "a}b"}': "a}b", '{"n": {"exec_state": "x"}, "exec_state": "y"}': "y", '\n{"exec_state": "z"}\t ': "z", "{}": None}
+    broken = ['{"exec_state": "x"}\u2028', '{"exec_state": "x"} {}', '{"a": {}}}', "", "5", "null", '"{}"']
+    log = spark.createDataFrame([(dt.datetime(2024, 1, 1), 1, 1, p) for p in [*rows, *broken]], schemas.LOG_USERS)
+    got = {r["Params"]: (r["params_status"], r["exec_state"]) for r in A.parse_audit_params(log).collect()}
+    assert got == {p: ("ok", state) for p, state in rows.items()} | {p: ("invalid", None) for p in broken}
+
+
+def test_filters_on_fields_do_not_parse_payloads_again(spark, sf0001):
+    log = Ledger(spark, sf0001).log_users
+    executed = A.parse_audit_params(log).where("params_status = 'ok' AND exec_state = 'executed' AND amount_oper > 5")
+    plan = executed._jdf.queryExecution().executedPlan().toString()
+    filters = [line for line in plan.splitlines() if "Filter" in line]
+    assert filters and not any("parseJson" in line for line in filters), plan
+
+
 def test_ingest_of_an_empty_and_an_all_invalid_log(spark, tmp_path):
     for name, rows in (("empty", []), ("invalid", [(dt.datetime(2024, 1, 1), 1, 1, "made up")])):
         folder = str(tmp_path / name)
