@@ -105,8 +105,8 @@ def restore_journal(spark: SparkSession, folder: str) -> DataFrame:
     t = Ledger(spark, folder)
     run = f"restored-{uuid.uuid4().hex}"
     types = t.type_opers_dim.select("id_type_oper", "direction", F.lit(True).alias("type_known"))
-    parsed = parse_audit_params(t.log_users.distinct()).where((F.col("params_status") == "ok") & (F.col("exec_state") == "executed"))
-    executed = (parsed.select(*LOG_COLUMNS, "id_type_oper", "amount_oper").withColumnRenamed("idUser", "id_user")
+    parsed = parse_audit_params(t.log_users).where((F.col("params_status") == "ok") & (F.col("exec_state") == "executed"))
+    executed = (parsed.select(*LOG_COLUMNS, "id_type_oper", "amount_oper").distinct().withColumnRenamed("idUser", "id_user")
                 .join(types.drop("direction"), "id_type_oper", "left"))
     restorable = F.col("type_known").isNotNull() & F.col("amount_oper").isNotNull()
     # Grouping treats NULL users as equal, which a join would not.
