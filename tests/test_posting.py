@@ -183,6 +183,14 @@ def test_busy_user_with_refusals_in_hundreds_of_hours(spark):
     assert safe[True] > 100  # refusals don't make all later hours unsafe
 
 
+def test_hours_are_summed_without_a_table_of_all_hours(spark):
+    _, _, types, users = dimensions(spark)
+    hours = posting._judged_hours(posting._in_hours(posting.classify_rows(requests_frame(spark), users, types)))
+    hours.collect()
+    plan = hours._jdf.queryExecution().executedPlan().toString()
+    assert "SortAggregate" in plan and "HashAggregate" not in plan, plan
+
+
 _near_limit = st.sampled_from([D("99999999999999999.00"), D("-99999999999999999.00"), D("0.50"), D("-70.00"), D("120.00")])
 
 
