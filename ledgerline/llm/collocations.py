@@ -32,6 +32,7 @@ from ledgerline.session import checkpointed, ship_package
 SHARD_BYTES = 64 << 20
 COUNTED_BYTES = 8 << 20  # exact counting needs more memory for a word than mining, and no whole shards
 BATCH_ROWS = 1 << 16
+_BLOCK_WORDS = 1 << 20
 SLOT_BITS = 27
 _PIECE_BITS = 32768  # what one row of Spark's bitmap functions holds
 _PIECE_ENDS = np.zeros(256, bool)
@@ -89,6 +90,24 @@ def _phrase_places(usable: np.ndarray, follows: np.ndarray, size: int) -> np.nda
     return reduce(np.logical_and, [usable[k:k + last] for k in range(size)] + [follows[k:k + last] for k in range(1, size)])
 
 
+def _phrases(words: np.ndarray, usable: np.ndarray, follows: np.ndarray, size: int) -> np.ndarray:
+    """The hashes of all phrases of ``size`` usable words, made block by block, as a shard's words fill much memory."""
+    blocks = [slice(at, at + _BLOCK_WORDS + size - 1) for at in range(0, len(words), _BLOCK_WORDS)]
+    return np.concatenate([_phrase_hashes(words[b], size)[_phrase_places(usable[b], follows[b], size)] for b in blocks])
+
+
+def _repeated(phrases: np.ndarray, times: int) -> np.ndarray:
+    """The different hashes that occur ``times`` times or more, rising; sorts ``phrases`` in place.
+
+    Phrases of equal hash count together, which can only add candidates.
+    """
+    phrases.sort()
+    last = max(0, len(phrases) - times + 1)
+    repeated = phrases[times - 1:] == phrases[:last]
+    repeated[1:] &= phrases[1:last] != phrases[:max(0, last - 1)]
+    return phrases[:last][repeated]
+
+
 def _distinct(words: pa.DictionaryArray, at: np.ndarray, size: int) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The different phrases at the places ``at``, the first place of each, and their numbers."""
     codes, names = words.indices.to_numpy(), words.dictionary
@@ -164,14 +183,11 @@ def frequent_phrases(docs: DataFrame, support: int, longest: int = 4, shard_byte
         for shard in _shards(batches, shard_bytes, named=False):
             local = ceil(support * sum(len(hashes) for hashes, _, _ in shard.values()) / total)
             for hashes, follows, _ in shard.values():
-                known = usable(hashes)
+                known = np.concatenate([usable(hashes[at:at + _BLOCK_WORDS]) for at in range(0, len(hashes), _BLOCK_WORDS)])
                 for size in range(2, longest + 1):
-                    # Phrases of equal hash count together, which can only add candidates.
-                    phrases = _phrase_hashes(hashes, size)[_phrase_places(known, follows, size)]
-                    phrases.sort()
-                    first = np.flatnonzero(np.concatenate([[True], phrases[1:] != phrases[:-1]])[:len(phrases)])
-                    frequent = np.diff(first, append=len(phrases)) >= local
-                    _set_bits(found, _slots(phrases[first[frequent]], slot_bits))
+                    frequent = _repeated(_phrases(hashes, known, follows, size), local)
+                    for at in range(0, len(frequent), _BLOCK_WORDS):
+                        _set_bits(found, _slots(frequent[at:at + _BLOCK_WORDS], slot_bits))
         rows = found.reshape(-1, _PIECE_BITS // 8)
         for piece in np.flatnonzero(rows.any(axis=1)):
             yield pa.RecordBatch.from_arrays([pa.array([piece], pa.int64()), pa.array([rows[piece].tobytes()])], names=["piece", "bits"])

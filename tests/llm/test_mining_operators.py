@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -182,3 +183,16 @@ def test_longest_run_is_named(spark):
     assert tuple(found[1])[:6] == (1, 2, 0, 12, 2, 6000)
     assert tuple(found[2])[:6] == (2, 0, None, None, None, None) and found[3]["collapsed_sha256"] == found[2]["runs_sha256"]
     assert repeats.run_summary(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_mining_a_shard_holds_little_more_than_its_words():
+    draw = np.random.default_rng(5)
+    words = draw.integers(0, 1 << 62, 4_000_000, dtype=np.uint64)  # made up, all different
+    yes = np.ones(len(words), bool)
+    tracemalloc.start()
+    found = collocations._repeated(collocations._phrases(words, yes, yes, 3), 1)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(found) == len(words) - 2 and peak < 2.6 * words.nbytes
+    few = np.array([7, 3, 7, 9, 3, 7], np.uint64)
+    assert [collocations._repeated(few.copy(), n).tolist() for n in (1, 2, 3, 4, 9)] == [[3, 7, 9], [3, 7], [7], [], []]
