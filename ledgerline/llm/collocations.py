@@ -2,7 +2,9 @@
 
 Candidates are found by partitioning. Texts are cut into shards of bounded size, and each shard is mined completely, with
 a support lowered in proportion to its share of all words: a phrase that is frequent overall reaches the lowered support
-in at least one shard. The locally frequent phrases of all shards together are then counted exactly over all texts.
+in at least one shard. The locally frequent phrases of all shards together are then counted exactly over all texts: first
+by short keys from their hashes, which take less room in a shuffle than words, and then by their words, if the key is
+frequent. Different phrases of one key can only make it more frequent, so none is lost.
 
 The union of the locally frequent phrases is kept as a bitmap of fixed size, by hash. Phrases that share a bit with one
 are counted as well and then fall short of the support, so the result stays exact however full the bitmap is. Another such
@@ -39,7 +41,9 @@ _PIECE_ENDS = np.zeros(256, bool)
 _PIECE_ENDS[[*b".,;:!?", 10, 11, 12, 13]] = True
 _GAPS = BLANKS | _PIECE_ENDS
 _SPACED = np.where(_GAPS, 32, np.arange(256)).astype(np.uint8)
-_COUNTED = "lang string, phrase string, size int, slot long, n long"
+KEY_BITS = 40  # short numbers are compressed well
+_KEYED = "lang string, key long, n long"
+_KEY_BATCH = pa.schema([("lang", pa.string()), ("key", pa.int64()), ("n", pa.int64())])
 
 
 def _shards(batches: Iterator[pa.RecordBatch], shard_bytes: int, named: bool) -> Iterator[dict[str, tuple]]:
@@ -47,11 +51,12 @@ def _shards(batches: Iterator[pa.RecordBatch], shard_bytes: int, named: bool) ->
 
     Per language: the hash of every word, whether it follows the word before it without a border and, if ``named``, the words.
     """
-    shard, size = defaultdict(list), 0
+    # Growing byte arrays, as joining many small arrays would take their memory twice.
+    shard, size = defaultdict(lambda: (bytearray(), bytearray(), [])), 0
 
     def joined() -> dict[str, tuple]:
-        return {lang: (np.concatenate([c[0] for c in chunks]), np.concatenate([c[1] for c in chunks]),
-                       pa.chunked_array([c[2] for c in chunks]).combine_chunks().dictionary_encode() if named else None) for lang, chunks in shard.items()}
+        return {lang: (np.frombuffer(hashes, np.uint64), np.frombuffer(follows, bool),
+                       pa.chunked_array(words).combine_chunks().dictionary_encode() if named else None) for lang, (hashes, follows, words) in shard.items()}
 
     for batch in batches:
         langs = batch.column(0)
@@ -61,13 +66,17 @@ def _shards(batches: Iterator[pa.RecordBatch], shard_bytes: int, named: bool) ->
                 if len(hashes):
                     words, starts = split_words(data, ends, _GAPS, lower=True)
                     piece = np.cumsum(_PIECE_ENDS[data])[starts] + np.searchsorted(ends, starts, "right")
-                    shard[lang].append((hashes, np.concatenate([[False], piece[1:] == piece[:-1]]), words if named else None))
+                    shard[lang][0].extend(memoryview(hashes).cast("B"))
+                    shard[lang][1].extend(memoryview(np.diff(piece, prepend=-1) == 0).cast("B"))
+                    if named:
+                        shard[lang][2].append(words)
                 size += len(data)
                 if size >= shard_bytes:
                     whole = joined()
                     shard.clear()
                     size = 0
                     yield whole
+                    del whole
     yield joined()
 
 
@@ -92,8 +101,13 @@ def _phrase_places(usable: np.ndarray, follows: np.ndarray, size: int) -> np.nda
 
 def _phrases(words: np.ndarray, usable: np.ndarray, follows: np.ndarray, size: int) -> np.ndarray:
     """The hashes of all phrases of ``size`` usable words, made block by block, as a shard's words fill much memory."""
-    blocks = [slice(at, at + _BLOCK_WORDS + size - 1) for at in range(0, len(words), _BLOCK_WORDS)]
-    return np.concatenate([_phrase_hashes(words[b], size)[_phrase_places(usable[b], follows[b], size)] for b in blocks])
+    found, n = np.empty(len(words), np.uint64), 0
+    for at in range(0, len(words), _BLOCK_WORDS):
+        block = slice(at, at + _BLOCK_WORDS + size - 1)
+        hashes = _phrase_hashes(words[block], size)[_phrase_places(usable[block], follows[block], size)]
+        found[n:n + len(hashes)] = hashes
+        n += len(hashes)
+    return found[:n]
 
 
 def _repeated(phrases: np.ndarray, times: int) -> np.ndarray:
@@ -108,8 +122,8 @@ def _repeated(phrases: np.ndarray, times: int) -> np.ndarray:
     return phrases[:last][repeated]
 
 
-def _distinct(words: pa.DictionaryArray, at: np.ndarray, size: int) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The different phrases at the places ``at``, the first place of each, and their numbers."""
+def _distinct(words: pa.DictionaryArray, at: np.ndarray, size: int) -> tuple[pa.Array, np.ndarray]:
+    """The different phrases at the places ``at`` and their numbers."""
     codes, names = words.indices.to_numpy(), words.dictionary
     key = codes[at].astype(np.int64)
     for k in range(1, size):
@@ -119,7 +133,7 @@ def _distinct(words: pa.DictionaryArray, at: np.ndarray, size: int) -> tuple[pa.
     _, first, counts = np.unique(key, return_index=True, return_counts=True)
     first = at[first]
     parts = [names.take(pa.array(codes[first + k])) for k in range(size)]
-    return pc.binary_join_element_wise(*parts, " ") if size > 1 else parts[0], first, counts
+    return pc.binary_join_element_wise(*parts, " ") if size > 1 else parts[0], counts
 
 
 def _in_bitmap(bitmap: np.ndarray, slots: np.ndarray) -> np.ndarray:
@@ -134,6 +148,13 @@ def _set_bits(bitmap: np.ndarray, slots: np.ndarray) -> None:
         bitmap[places[first]] |= np.bitwise_or.reduceat((1 << (slots & 7)).astype(np.uint8), first)
 
 
+def _bitmap_pieces(counted: DataFrame, slot_bits: int) -> DataFrame:
+    """The slots of counted keys, as pieces of a bitmap."""
+    slot = F.shiftright("key", KEY_BITS - slot_bits)
+    return (counted.groupBy(F.floor(slot / _PIECE_BITS).alias("piece"))
+            .agg(F.bitmap_construct_agg(slot % _PIECE_BITS).alias("bits")))
+
+
 def _broadcast_bitmap(pieces: DataFrame, slot_bits: int):
     """Pieces of a bitmap of 2 ** slot_bits bits united and sent to all tasks."""
     bitmap = np.zeros(max(_PIECE_BITS, 1 << slot_bits) // 8, np.uint8)
@@ -142,12 +163,21 @@ def _broadcast_bitmap(pieces: DataFrame, slot_bits: int):
     return pieces.sparkSession.sparkContext.broadcast(bitmap)
 
 
-def _counted(lang: str, phrases: pa.Array, size: int, slots: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _keys(phrases: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """How often each key occurs among hashes of phrases."""
+    keys, counts = np.unique(phrases >> np.uint64(64 - KEY_BITS), return_counts=True)
+    for at in range(0, len(keys), BATCH_ROWS):
+        part = keys[at:at + BATCH_ROWS].astype(np.int64)
+        yield pa.RecordBatch.from_arrays([pa.nulls(len(part), pa.string()), pa.array(part), pa.array(counts[at:at + BATCH_ROWS])],
+                                         names=["lang", "key", "n"])
+
+
+def _counted(lang: str, phrases: pa.Array, size: int, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
     for at in range(0, len(phrases), BATCH_ROWS):
         part = phrases.slice(at, BATCH_ROWS).cast(pa.string())
         yield pa.RecordBatch.from_arrays(
             [pa.array([lang] * len(part), pa.string()), part, pa.array(np.full(len(part), size, np.int32)),
-             pa.array(slots[at:at + BATCH_ROWS]), pa.array(counts[at:at + BATCH_ROWS])], names=["lang", "phrase", "size", "slot", "n"])
+             pa.array(counts[at:at + BATCH_ROWS])], names=["lang", "phrase", "size", "n"])
 
 
 def frequent_phrases(docs: DataFrame, support: int, longest: int = 4, shard_bytes: int = SHARD_BYTES,
@@ -161,29 +191,29 @@ def frequent_phrases(docs: DataFrame, support: int, longest: int = 4, shard_byte
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), "text")
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in _shards(batches, COUNTED_BYTES, named=True):
-            for lang, (hashes, _, words) in shard.items():
-                names, first, counts = _distinct(words, np.arange(len(hashes)), 1)
-                yield from _counted(lang, names, 1, _slots(_phrase_hashes(hashes, 1)[first], slot_bits), counts)
-
-    every = checkpointed(texts.mapInArrow(count_words, _COUNTED).groupBy("lang", "phrase", "size")
-                         .agg(F.max("slot").alias("slot"), F.sum("n").alias("f")))
-    per_lang = checkpointed(every.groupBy("lang").agg(F.sum("f").alias("n")))
+        for shard in _shards(batches, COUNTED_BYTES, named=False):
+            for lang, (hashes, _, _) in shard.items():
+                yield pa.RecordBatch.from_pylist([{"lang": lang, "key": None, "n": len(hashes)}], _KEY_BATCH)
+                yield from _keys(_phrase_hashes(hashes, 1))
+
+    # A row with a language in place of a key counts all its words.
+    words = checkpointed(texts.mapInArrow(count_words, _KEYED).groupBy("lang", "key").agg(F.sum("n").alias("n"))
+                         .where(F.col("key").isNull() | (F.col("n") >= support)))
+    per_lang = words.where("key IS NULL").select("lang", "n")
     total = per_lang.agg(F.sum("n")).first()[0] or 1
-    frequent_words = every.where(F.col("f") >= support)
-    pieces = (frequent_words.groupBy(F.expr(f"slot div {_PIECE_BITS}").alias("piece"))
-              .agg(F.bitmap_construct_agg(F.col("slot") % _PIECE_BITS).alias("bits")))
-    known_words = _broadcast_bitmap(pieces, slot_bits)
+    known_words = _broadcast_bitmap(_bitmap_pieces(words.where("key IS NOT NULL"), slot_bits), slot_bits)
 
     def usable(hashes: np.ndarray) -> np.ndarray:
-        return _in_bitmap(known_words.value, _slots(_phrase_hashes(hashes, 1), slot_bits))
+        blocks = [hashes[at:at + _BLOCK_WORDS] for at in range(0, len(hashes), _BLOCK_WORDS)]
+        return np.concatenate([_in_bitmap(known_words.value, _slots(_phrase_hashes(b, 1), slot_bits)) for b in blocks])
 
     def mine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = np.zeros(max(_PIECE_BITS, 1 << slot_bits) // 8, np.uint8)
         for shard in _shards(batches, shard_bytes, named=False):
             local = ceil(support * sum(len(hashes) for hashes, _, _ in shard.values()) / total)
-            for hashes, follows, _ in shard.values():
-                known = np.concatenate([usable(hashes[at:at + _BLOCK_WORDS]) for at in range(0, len(hashes), _BLOCK_WORDS)])
+            while shard:
+                hashes, follows, _ = shard.popitem()[1]
+                known = usable(hashes)
                 for size in range(2, longest + 1):
                     frequent = _repeated(_phrases(hashes, known, follows, size), local)
                     for at in range(0, len(frequent), _BLOCK_WORDS):
@@ -199,18 +229,29 @@ def frequent_phrases(docs: DataFrame, support: int, longest: int = 4, shard_byte
     candidates = _broadcast_bitmap(shards.mapInArrow(mine, "piece long, bits binary"), slot_bits)
 
     def count_candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard in _shards(batches, COUNTED_BYTES, named=False):
+            for hashes, follows, _ in shard.values():
+                known = usable(hashes)
+                for size in range(2, longest + 1):
+                    phrases = _phrases(hashes, known, follows, size)
+                    yield from _keys(phrases[_in_bitmap(candidates.value, _slots(phrases, slot_bits))])
+
+    keys = texts.mapInArrow(count_candidates, _KEYED).groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= support)
+    frequent = _broadcast_bitmap(_bitmap_pieces(keys, slot_bits), slot_bits)
+
+    def count_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in _shards(batches, COUNTED_BYTES, named=True):
             for lang, (hashes, follows, words) in shard.items():
                 known = usable(hashes)
-                for size in range(2, longest + 1):
-                    slots = _slots(_phrase_hashes(hashes, size), slot_bits)
-                    at = np.flatnonzero(_phrase_places(known, follows, size) & _in_bitmap(candidates.value, slots))
-                    names, first, counts = _distinct(words, at, size)
-                    yield from _counted(lang, names, size, slots[first], counts)
-
-    longer = (texts.mapInArrow(count_candidates, _COUNTED).groupBy("lang", "phrase", "size")
-              .agg(F.sum("n").alias("f")).where(F.col("f") >= support))
-    return checkpointed(frequent_words.drop("slot").unionByName(longer)), per_lang
+                for size in range(1, longest + 1):
+                    chosen = _phrase_places(known, follows, size)
+                    if size > 1:
+                        chosen &= _in_bitmap(frequent.value, _slots(_phrase_hashes(hashes, size), slot_bits))
+                    names, counts = _distinct(words, np.flatnonzero(chosen), size)
+                    yield from _counted(lang, names, size, counts)
+
+    return checkpointed(texts.mapInArrow(count_phrases, "lang string, phrase string, size int, n long").groupBy("lang", "phrase", "size")
+                        .agg(F.sum("n").alias("f")).where(F.col("f") >= support)), per_lang
 
 
 def _part(words: Column, start: Column | int, length: Column) -> Column:

@@ -8,6 +8,7 @@ import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -196,3 +197,15 @@ def test_mining_a_shard_holds_little_more_than_its_words():
     assert len(found) == len(words) - 2 and peak < 2.6 * words.nbytes
     few = np.array([7, 3, 7, 9, 3, 7], np.uint64)
     assert [collocations._repeated(few.copy(), n).tolist() for n in (1, 2, 3, 4, 9)] == [[3, 7, 9], [3, 7], [7], [], []]
+
+
+def test_a_shard_is_held_once():
+    text = "a made up text of short words " * 40
+    batches = [pa.record_batch({"lang": ["en"] * 200, "text": [text] * 200}) for _ in range(50)]
+    list(collocations._shards(iter(batches[:1]), 1 << 30, named=False))
+    tracemalloc.start()
+    (hashes, follows, _), = next(collocations._shards(iter(batches), 1 << 30, named=False)).values()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(hashes) == len(follows) == 50 * 200 * 280 and follows.sum() == len(hashes) - 50 * 200
+    assert peak < 1.6 * (hashes.nbytes + follows.nbytes)
