@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
+import io
 import json
 import os
 import random
+import re
 import tempfile
 from decimal import Decimal as D
 
@@ -13,6 +16,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from ledgerline import schemas
+from ledgerline.functions import joins
 from ledgerline.operators import posting
 from ledgerline.plans import posting_jobs
 from ledgerline.sources import Ledger
@@ -23,6 +27,13 @@ def _money(text):
     return None if text is None else D(text)
 
 
+def _initial_plan(df):
+    text = io.StringIO()
+    with contextlib.redirect_stdout(text):
+        df.select("*").explain()
+    return text.getvalue()
+
+
 def test_every_rule(spark):
     _, _, types, users = dimensions(spark)
     rows = request_rows()
@@ -248,3 +259,13 @@ def test_a_run_stopped_while_its_outcomes_were_written_is_ignored(spark):
     posted = posting_jobs.post_requests(requests_frame(spark), users, types, store)
     assert sorted(posted.collect()) == sorted(posting.posting_outcomes(requests_frame(spark), users, types).collect())
     assert posting_jobs.stored_table(spark, store, "user_operations").count() == 4
+
+
+def test_requests_are_joined_with_their_arrival_in_tasks_of_bounded_rows(spark, monkeypatch):
+    _, _, types, users = dimensions(spark)
+    requests = requests_frame(spark, request_rows() * 2)
+    outcomes = posting.posting_outcomes(requests, users, types)
+    monkeypatch.setattr(joins, "ROWS_IN_TASK", 1)
+    counted = posting.posting_throughput_by_hour(outcomes, requests)
+    assert [tuple(row) for row in counted.collect()] == [(dt.datetime(2024, 1, 1), 12, 4, 2, 6)]
+    assert re.findall(r"hashpartitioning\(request_id#\d+L, (\d+)\)", _initial_plan(counted)) == ["25"] * 2
