@@ -269,3 +269,15 @@ def test_requests_are_joined_with_their_arrival_in_tasks_of_bounded_rows(spark,
     counted = posting.posting_throughput_by_hour(outcomes, requests)
     assert [tuple(row) for row in counted.collect()] == [(dt.datetime(2024, 1, 1), 12, 4, 2, 6)]
     assert re.findall(r"hashpartitioning\(request_id#\d+L, (\d+)\)", _initial_plan(counted)) == ["25"] * 2
+
+
+def test_two_postings_are_compared_in_tasks_of_bounded_rows(spark, monkeypatch):
+    _, _, types, users = dimensions(spark)
+    # The top-up of 50.00 arrives after the payout of 150.00 that needs it.
+    rows = request_rows(arrival_shift=lambda n: dt.timedelta(hours=n == 1))
+    requests = requests_frame(spark, rows * 2)
+    monkeypatch.setattr(joins, "ROWS_IN_TASK", 1)
+    effects = posting.late_arrival_effects(requests, users, types)
+    changed = {r["request_id"]: (r["nightly_state"], r["live_state"], r["nightly_balance"], r["live_balance"]) for r in effects.collect()}
+    assert changed == {3: ("executed", "denied", D("150.00"), D("100.00")), 4: ("denied", "executed", D("0.00"), D("100.00"))}
+    assert re.findall(r"hashpartitioning\(request_id#\d+L, (\d+)\)", _initial_plan(effects)) == ["25"] * 3
