@@ -2,14 +2,14 @@
 
 Candidates are found by partitioning. Texts are cut into shards of bounded size, and each shard is mined completely, with
 a support lowered in proportion to its share of all words: a phrase that is frequent overall reaches the lowered support
-in at least one shard. The locally frequent phrases of all shards together are then counted exactly over all texts: first
-by short keys from their hashes, which take less room in a shuffle than words, and then by their words, if the key is
-frequent. Different phrases of one key can only make it more frequent, so none is lost.
+in at least one shard. The locally frequent phrases of all shards together are then counted exactly over all texts.
+
+Phrases are counted as numbers of frequent words, as no other word can be part of a frequent phrase. Sorted and compressed,
+they take a few bytes each in a shuffle. With more shards than the support, every local support is one and all phrases of
+frequent words are counted, which are fewer than ``longest`` for each word of the texts.
 
 The union of the locally frequent phrases is kept as a bitmap of fixed size, by hash. Phrases that share a bit with one
-are counted as well and then fall short of the support, so the result stays exact however full the bitmap is. Another such
-bitmap holds the frequent words, as no other word can be part of a frequent phrase. With more shards than the support,
-every local support is one, and what limits the phrases to be counted are the frequent words alone.
+are counted as well and then fall short of the support, so the result stays exact however full the bitmap is.
 """
 
 from __future__ import annotations
@@ -41,9 +41,7 @@ _PIECE_ENDS = np.zeros(256, bool)
 _PIECE_ENDS[[*b".,;:!?", 10, 11, 12, 13]] = True
 _GAPS = BLANKS | _PIECE_ENDS
 _SPACED = np.where(_GAPS, 32, np.arange(256)).astype(np.uint8)
-KEY_BITS = 40  # short numbers are compressed well
-_KEYED = "lang string, key long, n long"
-_KEY_BATCH = pa.schema([("lang", pa.string()), ("key", pa.int64()), ("n", pa.int64())])
+BUCKET_PHRASES = 4 << 20  # counted at once, at most on average
 
 
 def _shards(batches: Iterator[pa.RecordBatch], shard_bytes: int, named: bool) -> Iterator[dict[str, tuple]]:
@@ -122,20 +120,6 @@ def _repeated(phrases: np.ndarray, times: int) -> np.ndarray:
     return phrases[:last][repeated]
 
 
-def _distinct(words: pa.DictionaryArray, at: np.ndarray, size: int) -> tuple[pa.Array, np.ndarray]:
-    """The different phrases at the places ``at`` and their numbers."""
-    codes, names = words.indices.to_numpy(), words.dictionary
-    key = codes[at].astype(np.int64)
-    for k in range(1, size):
-        if k > 1:
-            key = np.unique(key, return_inverse=True)[1]
-        key = key * len(names) + codes[at + k]
-    _, first, counts = np.unique(key, return_index=True, return_counts=True)
-    first = at[first]
-    parts = [names.take(pa.array(codes[first + k])) for k in range(size)]
-    return pc.binary_join_element_wise(*parts, " ") if size > 1 else parts[0], counts
-
-
 def _in_bitmap(bitmap: np.ndarray, slots: np.ndarray) -> np.ndarray:
     return (bitmap[slots >> 3] >> (slots & 7).astype(np.uint8)) & 1 > 0
 
@@ -148,13 +132,6 @@ def _set_bits(bitmap: np.ndarray, slots: np.ndarray) -> None:
         bitmap[places[first]] |= np.bitwise_or.reduceat((1 << (slots & 7)).astype(np.uint8), first)
 
 
-def _bitmap_pieces(counted: DataFrame, slot_bits: int) -> DataFrame:
-    """The slots of counted keys, as pieces of a bitmap."""
-    slot = F.shiftright("key", KEY_BITS - slot_bits)
-    return (counted.groupBy(F.floor(slot / _PIECE_BITS).alias("piece"))
-            .agg(F.bitmap_construct_agg(slot % _PIECE_BITS).alias("bits")))
-
-
 def _broadcast_bitmap(pieces: DataFrame, slot_bits: int):
     """Pieces of a bitmap of 2 ** slot_bits bits united and sent to all tasks."""
     bitmap = np.zeros(max(_PIECE_BITS, 1 << slot_bits) // 8, np.uint8)
@@ -163,21 +140,59 @@ def _broadcast_bitmap(pieces: DataFrame, slot_bits: int):
     return pieces.sparkSession.sparkContext.broadcast(bitmap)
 
 
-def _keys(phrases: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """How often each key occurs among hashes of phrases."""
-    keys, counts = np.unique(phrases >> np.uint64(64 - KEY_BITS), return_counts=True)
-    for at in range(0, len(keys), BATCH_ROWS):
-        part = keys[at:at + BATCH_ROWS].astype(np.int64)
-        yield pa.RecordBatch.from_arrays([pa.nulls(len(part), pa.string()), pa.array(part), pa.array(counts[at:at + BATCH_ROWS])],
-                                         names=["lang", "key", "n"])
+class _Vocabulary:
+    """The frequent words of all languages, numbered from 1 on; 0 stands for no word."""
+
+    def __init__(self, words: pa.Table):
+        words = words.sort_by([("lang", "ascending"), ("f", "descending")])  # small numbers are compressed well
+        self.names = words["phrase"].cast(pa.string()).combine_chunks()
+        self.langs = words["lang"].cast(pa.string()).combine_chunks().dictionary_encode()
+        codes = self.langs.indices.to_numpy()
+        starts = np.searchsorted(codes, np.arange(len(self.langs.dictionary) + 1)).tolist()
+        self.places = {lang: (start, end - start) for lang, start, end in zip(self.langs.dictionary.to_pylist(), starts, starts[1:])}
+
+    def hashes(self) -> np.ndarray:
+        """The hash of every word, as in shards."""
+        hashes = [word_hashes(data, ends)[0] for data, ends in text_chunks(self.names)]
+        seeds = np.array([crc32(lang.encode()) for lang in self.places], np.uint64)
+        return np.concatenate([np.zeros(0, np.uint64), *hashes]) ^ seeds[self.langs.indices.to_numpy()]
+
+    def numbers(self, lang: str, words: pa.DictionaryArray) -> np.ndarray:
+        start, length = self.places.get(lang, (0, 0))
+        found = pc.index_in(words.dictionary, value_set=self.names.slice(start, length))
+        return pc.fill_null(pc.add(found, start + 1), 0).to_numpy()[words.indices.to_numpy()]
+
+    def phrases(self, numbers: np.ndarray) -> tuple[pa.Array, pa.Array]:
+        """Languages and texts of phrases, whose first, second and further words are the rows of ``numbers``."""
+        words = [self.names.take(pa.array(row - 1, mask=row == 0)) for row in numbers]
+        return self.langs.take(pa.array(numbers[0] - 1)).cast(pa.string()), pc.binary_join_element_wise(*words, " ", null_handling="skip")
+
+
+def _summed(phrases: np.ndarray, times: int = 1) -> np.ndarray:
+    """The different phrases that occur ``times`` times or more; rows hold the numbers of their words and, last, their counts."""
+    names = [str(k) for k in range(len(phrases))]
+    sums = pa.table(list(phrases), names).group_by(names[:-1], use_threads=False).aggregate([(names[-1], "sum")])
+    sums = sums.filter(pc.greater_equal(sums[f"{names[-1]}_sum"], times))
+    return np.stack([sums[name].to_numpy() for name in [*names[:-1], f"{names[-1]}_sum"]])
 
 
-def _counted(lang: str, phrases: pa.Array, size: int, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
-    for at in range(0, len(phrases), BATCH_ROWS):
-        part = phrases.slice(at, BATCH_ROWS).cast(pa.string())
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([lang] * len(part), pa.string()), part, pa.array(np.full(len(part), size, np.int32)),
-             pa.array(counts[at:at + BATCH_ROWS])], names=["lang", "phrase", "size", "n"])
+def _packed(phrases: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """Counted phrases dealt into buckets by their words: a compressed row for each bucket that has any."""
+    hashes = reduce(lambda total, row: mix(total ^ row.astype(np.uint64)), phrases[:-1], np.uint64(0))
+    bucket = (hashes % np.uint64(buckets)).astype(np.int32)
+    order = np.lexsort([*phrases[-2::-1], bucket])
+    phrases, bucket = phrases.astype(np.int32)[:, order], bucket[order]
+    starts = np.flatnonzero(np.diff(bucket, prepend=-1))
+    parts = [phrases[:, start:end] for start, end in zip(starts, [*starts[1:], len(bucket)])]
+    # Bytes of equal weight stand together, as the high ones are mostly zero.
+    packed = [pa.compress(part.reshape(-1, 1).view(np.uint8).T.tobytes(), "zstd", asbytes=True) for part in parts]
+    return pa.record_batch([pa.array(bucket[starts]), pa.array([part.shape[1] for part in parts], pa.int32()), pa.array(packed, pa.binary())],
+                           ["bucket", "phrases", "packed"])
+
+
+def _unpacked(packed: bytes, phrases: int, columns: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(packed, 4 * phrases * columns, "zstd"), np.uint8).reshape(4, -1)
+    return np.ascontiguousarray(planes.T).view(np.int32).reshape(columns, phrases)
 
 
 def frequent_phrases(docs: DataFrame, support: int, longest: int = 4, shard_bytes: int = SHARD_BYTES,
@@ -191,17 +206,25 @@ def frequent_phrases(docs: DataFrame, support: int, longest: int = 4, shard_byte
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), "text")
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in _shards(batches, COUNTED_BYTES, named=False):
-            for lang, (hashes, _, _) in shard.items():
-                yield pa.RecordBatch.from_pylist([{"lang": lang, "key": None, "n": len(hashes)}], _KEY_BATCH)
-                yield from _keys(_phrase_hashes(hashes, 1))
-
-    # A row with a language in place of a key counts all its words.
-    words = checkpointed(texts.mapInArrow(count_words, _KEYED).groupBy("lang", "key").agg(F.sum("n").alias("n"))
-                         .where(F.col("key").isNull() | (F.col("n") >= support)))
-    per_lang = words.where("key IS NULL").select("lang", "n")
+        for shard in _shards(batches, COUNTED_BYTES, named=True):
+            for lang, (_, _, words) in shard.items():
+                counts = np.bincount(words.indices.to_numpy(), minlength=len(words.dictionary))
+                for names, n in [(pa.nulls(1, pa.string()), np.array([len(words)])), (words.dictionary, counts)]:
+                    for at in range(0, len(names), BATCH_ROWS):
+                        part = names.slice(at, BATCH_ROWS)
+                        columns = [pa.array([lang] * len(part), pa.string()), part, pa.array(n[at:at + BATCH_ROWS])]
+                        yield pa.record_batch(columns, ["lang", "phrase", "f"])
+
+    # A row without a word counts all words of its language.
+    words = checkpointed(texts.mapInArrow(count_words, "lang string, phrase string, f long").groupBy("lang", "phrase")
+                         .agg(F.sum("f").alias("f")).where(F.col("phrase").isNull() | (F.col("f") >= support)))
+    per_lang = words.where("phrase IS NULL").select("lang", F.col("f").alias("n"))
+    frequent_words = words.where("phrase IS NOT NULL")
     total = per_lang.agg(F.sum("n")).first()[0] or 1
-    known_words = _broadcast_bitmap(_bitmap_pieces(words.where("key IS NOT NULL"), slot_bits), slot_bits)
+    vocabulary = _Vocabulary(frequent_words.toArrow())
+    bitmap = np.zeros(max(_PIECE_BITS, 1 << slot_bits) // 8, np.uint8)
+    _set_bits(bitmap, np.sort(_slots(_phrase_hashes(vocabulary.hashes(), 1), slot_bits)))
+    known_words, vocabulary = spark.sparkContext.broadcast(bitmap), spark.sparkContext.broadcast(vocabulary)
 
     def usable(hashes: np.ndarray) -> np.ndarray:
         blocks = [hashes[at:at + _BLOCK_WORDS] for at in range(0, len(hashes), _BLOCK_WORDS)]
@@ -228,30 +251,34 @@ def frequent_phrases(docs: DataFrame, support: int, longest: int = 4, shard_byte
     shards = texts.coalesce(ceil(partitions / max(1, shard_bytes * partitions // size)))
     candidates = _broadcast_bitmap(shards.mapInArrow(mine, "piece long, bits binary"), slot_bits)
 
-    def count_candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in _shards(batches, COUNTED_BYTES, named=False):
-            for hashes, follows, _ in shard.values():
-                known = usable(hashes)
-                for size in range(2, longest + 1):
-                    phrases = _phrases(hashes, known, follows, size)
-                    yield from _keys(phrases[_in_bitmap(candidates.value, _slots(phrases, slot_bits))])
-
-    keys = texts.mapInArrow(count_candidates, _KEYED).groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= support)
-    frequent = _broadcast_bitmap(_bitmap_pieces(keys, slot_bits), slot_bits)
+    buckets = ceil(total * (longest - 1) / BUCKET_PHRASES)
 
-    def count_phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count_candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in _shards(batches, COUNTED_BYTES, named=True):
+            counted = [np.zeros((longest + 1, 0), np.int64)]
             for lang, (hashes, follows, words) in shard.items():
-                known = usable(hashes)
-                for size in range(1, longest + 1):
-                    chosen = _phrase_places(known, follows, size)
-                    if size > 1:
-                        chosen &= _in_bitmap(frequent.value, _slots(_phrase_hashes(hashes, size), slot_bits))
-                    names, counts = _distinct(words, np.flatnonzero(chosen), size)
-                    yield from _counted(lang, names, size, counts)
-
-    return checkpointed(texts.mapInArrow(count_phrases, "lang string, phrase string, size int, n long").groupBy("lang", "phrase", "size")
-                        .agg(F.sum("n").alias("f")).where(F.col("f") >= support)), per_lang
+                numbers = vocabulary.value.numbers(lang, words)
+                for size in range(2, longest + 1):
+                    chosen = _phrase_places(numbers > 0, follows, size)
+                    chosen &= _in_bitmap(candidates.value, _slots(_phrase_hashes(hashes, size), slot_bits))
+                    at = np.flatnonzero(chosen)
+                    phrases = np.zeros((longest + 1, len(at)), np.int32)
+                    for k in range(size):
+                        phrases[k] = numbers[at + k]
+                    phrases[-1] = 1
+                    counted.append(_summed(phrases))
+            yield _packed(np.concatenate(counted, axis=1), buckets)
+
+    def add_counts(bucket: pa.Table) -> pa.Table:
+        parts = [_unpacked(packed, n, longest + 1) for packed, n in zip(bucket["packed"].to_pylist(), bucket["phrases"].to_pylist())]
+        phrases = _summed(np.concatenate(parts, axis=1), support)
+        langs, names = vocabulary.value.phrases(phrases[:-1])
+        sizes = (phrases[:-1] > 0).sum(axis=0).astype(np.int32)
+        return pa.table([langs, names, pa.array(sizes), pa.array(phrases[-1])], ["lang", "phrase", "size", "f"])
+
+    phrases = checkpointed(texts.mapInArrow(count_candidates, "bucket int, phrases int, packed binary")
+                           .groupBy("bucket").applyInArrow(add_counts, "lang string, phrase string, size int, f long"))
+    return phrases.unionByName(frequent_words.withColumn("size", F.lit(1))), per_lang
 
 
 def _part(words: Column, start: Column | int, length: Column) -> Column:

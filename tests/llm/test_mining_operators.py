@@ -66,6 +66,19 @@ def test_phrases_that_share_a_bit_are_counted_apart(spark):
     assert sorted(map(tuple, collocations.collocations(docs, 20, 15, slot_bits=3).collect())) == expected_collocations(rows, 20, 15)
 
 
+def test_counted_phrases_take_few_bytes():
+    r = np.random.default_rng(3)
+    words = np.minimum(r.zipf(1.3, (4, 200_000)), 50_000)
+    words[2:, ::3] = 0  # pairs among phrases of four words
+    phrases = collocations._summed(np.vstack([words, np.ones((1, 200_000), int)]))
+    packed = collocations._packed(phrases, 5).to_pylist()
+    assert len(packed) == 5 and sum(len(row["packed"]) for row in packed) < 8 * phrases.shape[1]
+    parts = [collocations._unpacked(row["packed"], row["phrases"], 5) for row in packed]
+    assert sorted(map(tuple, np.hstack(parts).T.tolist())) == sorted(map(tuple, phrases.T.tolist()))
+    twice = collocations._summed(np.hstack([*parts, *parts]), 4)
+    assert sorted(twice[-1].tolist()) == sorted(2 * n for n in phrases[-1].tolist() if n > 1)
+
+
 def test_collocations_of_nothing(spark):
     assert collocations.collocations(spark.createDataFrame([], "text string, lang string")).count() == 0
     assert collocations.collocations(spark.createDataFrame([(None, None)], "text string, lang string")).count() == 0
